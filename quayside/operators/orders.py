@@ -27,13 +27,14 @@ def latest_change_order(df: DataFrame) -> Column:
     """Ascending sort key that puts the newest change of an order first.
 
     Greatest updated_at, then greatest received_at, then the status first in
-    alphabetical order; the remaining columns only make full ties repeatable.
+    alphabetical order.  Rows still tied prefer known values (nulls last) in
+    the remaining columns, so the choice is repeatable.
     """
-    return F.struct(
-        -ntz_micros(F.col("updated_at")), -ntz_micros(F.col("received_at")),
-        F.col("transaction_status"), F.col("customer_id"), F.col("payment_method"),
-        F.col("shipping_fee"), F.col("discount"), F.col("currency"), F.col("created_at"),
-    )
+    rest = []
+    for c in ("customer_id", "payment_method", "shipping_fee", "discount", "currency", "created_at"):
+        rest += [F.col(c).isNull(), F.col(c)]
+    return F.struct(-ntz_micros(F.col("updated_at")), -ntz_micros(F.col("received_at")),
+                    F.col("transaction_status"), *rest)
 
 
 def reduce_to_latest(changes: DataFrame) -> DataFrame:

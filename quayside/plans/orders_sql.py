@@ -8,7 +8,9 @@ CURRENT_ORDERS_SQL = """
 SELECT transaction_id, customer_id, transaction_status, payment_method, shipping_fee, discount, currency,
        created_at, updated_at
 FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
-                                   ORDER BY updated_at DESC, received_at DESC, transaction_status) AS rn
+                                   ORDER BY updated_at DESC, received_at DESC, transaction_status,
+                                            customer_id NULLS LAST, payment_method NULLS LAST, shipping_fee NULLS LAST,
+                                            discount NULLS LAST, currency NULLS LAST, created_at NULLS LAST) AS rn
       FROM (SELECT DISTINCT * FROM purchases))
 WHERE rn = 1
 """
