@@ -86,3 +86,19 @@ def file_hour(source_file: Column) -> Column:
     day = F.regexp_extract(source_file, r"social_media_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{2})", 1)
     hour = F.regexp_extract(source_file, r"social_media_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{2})", 2)
     return F.when(stamp != "", parse_local_time(F.concat(day, F.lit(" "), hour, F.lit(":00:00"))))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def as_instant(local: Column) -> Column:
+    """A naive local time as a TIMESTAMP at the same wall-clock reading in UTC (for watermarks and windows).
+
+    Goes through epoch microseconds, so no session time zone or daylight-saving gap is involved.
+    """
+    return F.timestamp_micros(ntz_micros(local))
+
+
+def as_local(instant: Column) -> Column:
+    """The inverse of :func:`as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
