@@ -204,3 +204,16 @@ WITH cur AS ({CURRENT_ORDERS_SQL}),
            FROM purchase_lines l JOIN cur USING (transaction_id))
 SELECT product_id, count(*) AS orders, count(DISTINCT customer_id) AS buyers FROM b GROUP BY product_id
 """
+
+PRODUCT_PAIR_COOCCURRENCE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+     b AS (SELECT DISTINCT l.transaction_id, l.product_id FROM purchase_lines l JOIN cur USING (transaction_id)),
+     n AS (SELECT count(*) AS n FROM cur),
+     s AS (SELECT product_id, count(*) / (SELECT n FROM n) AS s FROM b GROUP BY product_id),
+     p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+           FROM b x JOIN b y ON x.transaction_id = y.transaction_id AND x.product_id < y.product_id
+           GROUP BY ALL HAVING count(*) >= 5)
+SELECT product_a, product_b, orders, orders / (SELECT n FROM n) AS support,
+       (orders / (SELECT n FROM n)) / (sa.s * sb.s) AS lift
+FROM p JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b
+"""
