@@ -68,7 +68,8 @@ def parse_json_posts(deliveries: DataFrame) -> DataFrame:
                         & ~F.schema_of_variant(e[key]).isin(*allowed))
     bad_types = F.array_compact(F.array(*[F.when(ill_typed(k), F.lit(k)) for k in POST_KEYS]))
     records = F.transform(elems, lambda e: F.struct(*[
-        F.try_element_at(e, F.lit(k)).cast(_JSON_CASTS[k]).alias(c) for k, c in zip(POST_KEYS, POST_COLUMNS)]))
+        F.try_variant_get(F.try_element_at(e, F.lit(k)), "$", _JSON_CASTS[k]).alias(c)
+        for k, c in zip(POST_KEYS, POST_COLUMNS)]))
     empty = F.length("body") == 0
     judged = deliveries.select(
         *[c for c in DELIVERY_COLUMNS if c != "body"],
