@@ -22,8 +22,24 @@ _CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+ROWS_PER_FILE = 100_000
+
+
+def hourly_layout(df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Route each hour's rows to ceil(rows / rows_per_file) tasks, sorted by hour.
+
+    Every task then writes whole files for few hours instead of one file in
+    every hour folder, and a busy hour is still spread over several tasks.
+    """
+    sizes = df.groupBy("hour").agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_parts"))
+    salted = df.join(sizes, "hour").withColumn(
+        "_part", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("_parts")))
+    return salted.repartition("hour", "_part").sortWithinPartitions("hour").drop("_parts", "_part")
+
+
 def _hourly_overwrite(df: DataFrame):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour")
+    return (hourly_layout(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("hour"))
 
 
 def _read_back(spark: SparkSession, out_dir: str, header: list[str], names: list[str], line_sep: str) -> DataFrame:
