@@ -88,7 +88,7 @@ def parse_json_posts(deliveries: DataFrame) -> DataFrame:
 def parse_delimited(deliveries: DataFrame, columns: list[str], header_names: list[str]) -> DataFrame:
     """Judge and parse header-led comma-separated files, matching header names to ``header_names``."""
     recs = delimited.records(F.col("body"))
-    names = delimited.header_names(F.element_at(recs, 1))
+    names = delimited.header_names(F.try_element_at(recs, F.lit(1)))
     wanted = [h.lower() for h in header_names]
     missing = F.filter(F.array(*[F.lit(h) for h in wanted]), lambda h: ~F.array_contains(names, h))
     data = F.slice(recs, 2, F.greatest(F.size(recs) - 1, F.lit(0)))
