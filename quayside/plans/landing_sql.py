@@ -16,3 +16,9 @@ SELECT file_id, file_path, first_file_id, delivery_no, same_body FROM (
   FROM landed_files WINDOW w AS (PARTITION BY file_path ORDER BY landed_at, file_id))
 WHERE delivery_no > 1
 """
+
+# Verdicts of the staging rules are not expressible here, so this statement checks the volume columns only.
+LANDING_VOLUME_DAILY_SQL = """
+SELECT CAST(landed_at AS DATE) AS day, feed, count(*) AS deliveries, sum(size_bytes) AS bytes
+FROM landed_files GROUP BY ALL
+"""
