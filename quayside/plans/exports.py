@@ -10,6 +10,7 @@ from quayside.plans.orders import _current, assemble_transactions
 from quayside.plans.landing import stage_feed
 from quayside.sinks import exports
 from quayside.session import run_dir
+from quayside.sources.landing import read_feed_dir
 from quayside.sources.tables import read_table
 
 
@@ -33,20 +34,10 @@ def export_posts_json(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export_posts_json(spark, _json_feed_posts(spark, folder), run_dir(spark, "export_json"))
 
 
-def landed_from_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Files under ``folder`` as deliveries of ``feed``: whole text, path, size and modification time."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"), F.lit(feed).alias("feed"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("_metadata.file_size").alias("size_bytes"), F.col("value").alias("body"))
-
-
 def staged_orders_first_100(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """Assemble orders, export them as CSV, stage the files to Parquet as text, return the first n by id."""
     root = run_dir(spark, "order_slice")
     exports.export_transactions_csv(spark, _order_rows(spark, folder), f"{root}/export")
-    staged = stage_feed(spark, landed_from_folder(spark, f"{root}/export", "csv"), "csv", root, "0")
+    staged = stage_feed(spark, read_feed_dir(spark, f"{root}/export", "csv"), "csv", root, "0")
     first = staged.orderBy(F.col("transaction_id").cast("decimal(38,0)")).limit(n)
     return first.select(*staging.ORDER_COLUMNS)

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quayside.operators import staging
+from quayside.sources.landing import read_landing_dir
 from quayside.streaming import ingest
 
 T0 = dt.datetime(2026, 2, 1, 9, 0, 0)
@@ -71,9 +72,8 @@ def test_delimited_rules(spark):
     assert "tags" in report[23]
 
 
-def _land(spark, folder, cases, feed, name):
+def _land(spark, folder, cases, feed):
     deliveries(spark, cases, feed).coalesce(1).write.mode("append").parquet(f"{folder}/{feed}")
-    del name
 
 
 def test_ingest_is_incremental_and_restartable(spark):
@@ -82,8 +82,8 @@ def test_ingest_is_incremental_and_restartable(spark):
     for feed in ingest.FEEDS:
         os.makedirs(f"{landing}/{feed}")
     first_json = {k: JSON_CASES[k] for k in (1, 2, 3)}
-    _land(spark, landing, first_json, "json", "a")
-    _land(spark, landing, {k: TXT_CASES[k] for k in (21, 23)}, "txt", "a")
+    _land(spark, landing, first_json, "json")
+    _land(spark, landing, {k: TXT_CASES[k] for k in (21, 23)}, "txt")
     one = {r.feed: r.asDict() for r in ingest.ingest_available_now(spark, landing, root, archive=False).collect()}
     assert (one["json"]["accepted"], one["json"]["rejected"], one["json"]["rows_staged"]) == (1, 2, 2)
     assert (one["txt"]["accepted"], one["txt"]["rejected"], one["txt"]["rows_staged"]) == (1, 1, 1)
@@ -91,7 +91,7 @@ def test_ingest_is_incremental_and_restartable(spark):
     again = {r.feed: r.asDict() for r in ingest.ingest_available_now(spark, landing, root, archive=False).collect()}
     assert again == one
     # New files arrive; a batch is replayed after a crash between write and commit.
-    _land(spark, landing, {k: JSON_CASES[k] for k in (8, 10)}, "json", "b")
+    _land(spark, landing, {k: JSON_CASES[k] for k in (8, 10)}, "json")
     commits = f"{root}/checkpoints/json/commits"
     ingest.ingest_available_now(spark, landing, root, archive=False)
     last = sorted(os.listdir(commits), key=lambda n: int(n) if n.isdigit() else -1)[-1]
@@ -112,3 +112,17 @@ def test_archive_plan_lists_only_accepted(spark):
     assert sorted(r.file_id for r in plan) == [1, 8]
     assert all(r.history_path == "/landing/history/" + r.file_path.rsplit("/", 1)[1] for r in plan)
     assert report.where(F.col("status") == "accepted").count() == 2
+
+
+def test_landing_folders_are_read_whole(spark):
+    base = tempfile.mkdtemp(dir=os.environ.get("TMPDIR", "/tmp"))
+    for feed in ("json", "txt", "csv"):
+        os.makedirs(f"{base}/{feed}")
+    with open(f"{base}/json/posts.dat", "w", encoding="utf-8") as out:   # the folder decides the reader
+        out.write(GOOD_JSON)
+    with open(f"{base}/txt/posts.txt", "w", encoding="utf-8") as out:
+        out.write(TXT_CASES[22][0])
+    got = read_landing_dir(spark, base)
+    verdicts = {r.feed: (r.status, r.rows) for r in staging.validate_landed_files(got).collect()}
+    assert verdicts == {"json": ("accepted", 2), "txt": ("accepted", 1)}
+    shutil.rmtree(base)
