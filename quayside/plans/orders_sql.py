@@ -217,3 +217,47 @@ SELECT product_a, product_b, orders, orders / (SELECT n FROM n) AS support,
        (orders / (SELECT n FROM n)) / (sa.s * sb.s) AS lift
 FROM p JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b
 """
+
+_CURRENT_CUSTOMERS = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, email NULLS LAST,
+               phone NULLS LAST, address NULLS LAST, first_name NULLS LAST, last_name NULLS LAST) AS rn
+               FROM customer_profiles) WHERE rn = 1
+"""
+
+NEST_LINE_ITEMS_SQL = _BASE + """
+, items AS (SELECT transaction_id, list({'product_id': product_id, 'product_name': product_name, 'category': category,
+                   'quantity': quantity, 'unit_price': unit_price, 'total_price': total_price}
+                   ORDER BY line_no, product_id, quantity NULLS FIRST) AS items FROM pl GROUP BY transaction_id)
+SELECT c.transaction_id, coalesce(i.items, []) AS items FROM cur c LEFT JOIN items i USING (transaction_id)
+"""
+
+ASSEMBLE_TRANSACTIONS_SQL = f"""
+WITH n AS ({NEST_LINE_ITEMS_SQL}), t AS ({ORDER_TOTALS_SQL}), cur AS ({CURRENT_ORDERS_SQL}),
+     cc AS ({_CURRENT_CUSTOMERS})
+SELECT c.transaction_id, c.customer_id,
+       CASE WHEN cc.first_name IS NOT NULL AND cc.last_name IS NOT NULL THEN cc.first_name || ' ' || cc.last_name END
+         AS customer_name,
+       cc.email, cc.phone, replace(cc.address, chr(10), ', ') AS address, c.transaction_status, c.payment_method,
+       t.total_amount, 'USD' AS currency, c.shipping_fee, c.discount, n.items AS transaction_details
+FROM cur c JOIN t USING (transaction_id) JOIN n USING (transaction_id) LEFT JOIN cc USING (customer_id)
+"""
+
+_EXPORT_ROWS = f"""
+WITH a AS ({ASSEMBLE_TRANSACTIONS_SQL}), d AS ({FLATTEN_DETAILS_SQL}), cur AS ({CURRENT_ORDERS_SQL})
+SELECT strftime(cur.created_at, '%Y-%m-%d_%H') AS hour,
+       CAST(a.transaction_id AS VARCHAR) AS transaction_id, CAST(a.customer_id AS VARCHAR) AS customer_id,
+       nullif(a.customer_name, '') AS customer_name, nullif(a.email, '') AS email, nullif(a.phone, '') AS phone,
+       nullif(a.address, '') AS address, nullif(a.transaction_status, '') AS transaction_status,
+       nullif(a.payment_method, '') AS payment_method,
+       regexp_replace(CAST(a.total_amount AS VARCHAR), '0$', '') AS total_amount, a.currency,
+       regexp_replace(CAST(a.shipping_fee AS VARCHAR), '0$', '') AS shipping_fee,
+       regexp_replace(CAST(a.discount AS VARCHAR), '0$', '') AS discount,
+       nullif(d.transaction_details, '') AS transaction_details
+FROM a JOIN d USING (transaction_id) JOIN cur USING (transaction_id)
+"""
+
+EXPORT_TRANSACTIONS_CSV_SQL = _EXPORT_ROWS
+
+STAGED_ORDERS_FIRST_100_SQL = f"""
+SELECT * EXCLUDE (hour) FROM ({_EXPORT_ROWS}) ORDER BY CAST(transaction_id AS DECIMAL(38,0)) LIMIT 100
+"""
