@@ -43,6 +43,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))) \
         .distinct().checkpoint(eager=True)
     n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     share = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")) \
         .checkpoint(eager=True)

@@ -108,3 +108,15 @@ def test_reexporting_an_hour_replaces_only_that_hour(spark):
     assert [(r.hour, r.post_id, r.content, r.tags) for r in back] == [
         ("2026-01-05_10", "2", " spaced ", "u, v"), ("2026-01-05_11", "3", "émoji 😍", None)]
     assert back[1].sentiment is None and back[1].likes is None
+
+
+def test_graph_jobs_on_empty_and_tiny_graphs(spark):
+    from quayside.operators import graphs
+    empty = spark.createDataFrame([], "src string, dst string, weight bigint")
+    assert graphs.pagerank(empty).count() == 0
+    one = spark.createDataFrame([("a", "b", 2)], "src string, dst string, weight bigint")
+    ranks = {r.node: r.rank for r in graphs.pagerank(one).collect()}
+    assert abs(sum(ranks.values()) - 1.0) < 1e-9 and ranks["b"] > ranks["a"]
+    labels = graphs.connected_components(spark.createDataFrame([("a",), ("b",), ("c",)], "v string"),
+                                         spark.createDataFrame([("b", "a")], "src string, dst string"))
+    assert {r.v: r.label for r in labels.collect()} == {"a": "a", "b": "a", "c": "c"}
