@@ -51,7 +51,7 @@ def reduce_to_latest(changes: DataFrame) -> DataFrame:
 
 
 def current_orders(purchases: DataFrame) -> DataFrame:
-    """The current state of every order in the change log (contract columns only)."""
+    """The current state of every order in the change log (the documented columns only)."""
     return reduce_to_latest(purchases).select(*CURRENT_ORDER_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the customer jobs."""
+"""Result SQL (DuckDB dialect) for the customer jobs."""
 
 CURRENT_CUSTOMERS_SQL = """
 SELECT customer_id, first_name, last_name, email, phone, address, updated_at

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landing-zone jobs that SQL can state."""
+"""Result SQL (DuckDB dialect) for the landing-zone jobs that SQL can state."""
 
 LANDING_MANIFEST_SQL = """
 SELECT file_id, feed, file_path, regexp_extract(file_path, '([^/]*)$', 1) AS file_name,

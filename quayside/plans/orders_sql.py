@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order jobs, over views named like the input tables.
+"""Result SQL (DuckDB dialect) for the order jobs, over views named like the input tables.
 
 Each statement states a job's result directly and plainly, without any
 concern for scale; tests compare the Spark jobs with them.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the post jobs."""
+"""Result SQL (DuckDB dialect) for the post jobs."""
 
 # Platform spellings and sentiment labels, as in quayside.operators.posts.
 _PLATFORM = ("CASE lower(trim(platform)) WHEN 'twitter' THEN 'Twitter' WHEN 'facebook' THEN 'Facebook' "

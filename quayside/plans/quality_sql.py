@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality jobs."""
+"""Result SQL (DuckDB dialect) for the data-quality jobs."""
 
 EXACT_DUPLICATE_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
