@@ -113,3 +113,41 @@ WITH d AS ({DEDUPE_POSTS_SQL}),
      c AS (SELECT product_name, sentiment, count(*) AS posts FROM m GROUP BY ALL)
 SELECT product_name, sentiment, posts, posts / sum(posts) OVER (PARTITION BY product_name) AS share FROM c
 """
+
+BUZZ_VS_SALES_DAILY_SQL = f"""
+WITH d AS ({DEDUPE_POSTS_SQL}),
+     n AS (SELECT DISTINCT lower(trim(product_name)) AS product_name FROM products WHERE trim(product_name) <> ''),
+     m AS (SELECT CAST(d.posted_at AS DATE) AS day, n.product_name, count(DISTINCT (d.source_stem, d.post_id)) AS mentions
+           FROM d, n WHERE d.posted_at IS NOT NULL
+             AND regexp_matches(lower(d.content), '(^|[^\\p{{L}}\\p{{N}}])' || regexp_escape(n.product_name) || '($|[^\\p{{L}}\\p{{N}}])')
+           GROUP BY ALL),
+     cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC,
+               received_at DESC, transaction_status, customer_id NULLS LAST, payment_method NULLS LAST,
+               shipping_fee NULLS LAST, discount NULLS LAST, currency NULLS LAST, created_at NULLS LAST) AS rn
+             FROM (SELECT DISTINCT * FROM purchases)) WHERE rn = 1),
+     l AS (SELECT DISTINCT transaction_id, line_no, product_id, quantity FROM purchase_lines),
+     s AS (SELECT CAST(cur.created_at AS DATE) AS day, lower(trim(p.product_name)) AS product_name,
+                  coalesce(sum(l.quantity), 0) AS units_sold,
+                  CAST(coalesce(sum(CAST(l.quantity * p.price AS DECIMAL(18,2))), 0) AS DECIMAL(18,2)) AS revenue
+           FROM l JOIN products p USING (product_id) JOIN cur USING (transaction_id)
+           WHERE cur.transaction_status <> 'Cancelled' GROUP BY ALL)
+SELECT coalesce(m.day, s.day) AS day, coalesce(m.product_name, s.product_name) AS product_name,
+       coalesce(m.mentions, 0) AS mentions, coalesce(s.units_sold, 0) AS units_sold,
+       coalesce(s.revenue, 0) AS revenue
+FROM m FULL JOIN s ON m.day = s.day AND m.product_name = s.product_name
+WHERE coalesce(m.mentions, 0) > 0 OR coalesce(s.units_sold, 0) > 0
+"""
+
+EXPORT_POSTS_TXT_SQL = """
+SELECT strftime(ingested_at, '%Y-%m-%d_%H') AS hour, nullif(post_id, '') AS post_id, nullif(username, '') AS username,
+       nullif(platform, '') AS platform, nullif(posted_at, '') AS timestamp, nullif(content, '') AS content,
+       nullif(sentiment, '') AS sentiment, CAST(likes AS VARCHAR) AS likes, CAST(comments AS VARCHAR) AS comments,
+       CAST(shares AS VARCHAR) AS shares, nullif(array_to_string(list_filter(tags, lambda x: x IS NOT NULL), ', '), '') AS tags
+FROM posts WHERE feed = 'json'
+"""
+
+EXPORT_POSTS_JSON_SQL = """
+SELECT strftime(ingested_at, '%Y-%m-%d_%H') AS hour, post_id, username, platform, posted_at AS timestamp, content,
+       sentiment, likes, comments, shares, tags
+FROM posts WHERE feed = 'json'
+"""

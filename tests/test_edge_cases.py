@@ -120,3 +120,19 @@ def test_graph_jobs_on_empty_and_tiny_graphs(spark):
     labels = graphs.connected_components(spark.createDataFrame([("a",), ("b",), ("c",)], "v string"),
                                          spark.createDataFrame([("b", "a")], "src string, dst string"))
     assert {r.v: r.label for r in labels.collect()} == {"a": "a", "b": "a", "c": "c"}
+
+
+def test_json_export_stages_back_to_the_same_values(spark, odd_dir):
+    from quayside.operators import staging
+    from quayside.sources.landing import read_feed_dir
+    out = tempfile.mkdtemp(dir=os.environ.get("TMPDIR", "/tmp"))
+    source = spark.read.parquet(f"{odd_dir}/posts.parquet").where(F.col("feed") == "json")
+    exported = exports.export_posts_json(spark, source, out, limit=50)
+    parsed = staging.parse_feed(read_feed_dir(spark, out, "json"), "json")
+    assert parsed.where(F.col("status") != "accepted").count() == 0
+    assert parsed.agg(F.max("rows")).first()[0] <= 50
+    staged = staging.staged_rows(parsed).drop("file_id", "record_no")
+    cols = ["post_id", "username", "platform", "timestamp", "content", "sentiment", "likes", "comments", "shares", "tags"]
+    assert staged.select(*cols).exceptAll(exported.select(*cols)).count() == 0
+    assert exported.select(*cols).exceptAll(staged.select(*cols)).count() == 0
+    assert staged.count() == source.count()
