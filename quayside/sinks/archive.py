@@ -1,0 +1,34 @@
+"""Moving staged files from their landing folder into one shared history folder."""
+
+from __future__ import annotations
+
+import posixpath
+
+from pyspark.sql import DataFrame
+
+
+def _split(uri: str):
+    from pyarrow import fs
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    return fs.FileSystem.from_uri(uri)
+
+
+def move_to_history(plan: DataFrame) -> int:
+    """Move every ``file_path`` of ``plan`` to its ``history_path``, creating folders when absent.
+
+    Only paths travel to the driver (one batch of files at a time, streamed
+    with ``toLocalIterator``); file contents never do.  A file that is already
+    gone (moved by an earlier, interrupted run) is skipped.
+    """
+    from pyarrow import fs
+    moved = 0
+    for row in plan.select("file_path", "history_path").toLocalIterator():
+        src_fs, src = _split(row.file_path)
+        dst_fs, dst = _split(row.history_path)
+        if src_fs.get_file_info(src).type == fs.FileType.NotFound:
+            continue
+        dst_fs.create_dir(posixpath.dirname(dst), recursive=True)
+        src_fs.move(src, dst)
+        moved += 1
+    return moved

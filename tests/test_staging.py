@@ -126,3 +126,22 @@ def test_landing_folders_are_read_whole(spark):
     verdicts = {r.feed: (r.status, r.rows) for r in staging.validate_landed_files(got).collect()}
     assert verdicts == {"json": ("accepted", 2), "txt": ("accepted", 1)}
     shutil.rmtree(base)
+
+
+def test_landing_folder_pass_moves_only_staged_files(spark):
+    base = tempfile.mkdtemp(dir=os.environ.get("TMPDIR", "/tmp"))
+    landing, root, history = f"{base}/landing", f"{base}/out", f"{base}/landing/history"
+    for feed in ("json", "txt", "csv"):
+        os.makedirs(f"{landing}/{feed}")
+    files = {"json/a.json": GOOD_JSON, "json/bad.json": GOOD_JSON[:30], "txt/b.txt": TXT_CASES[21][0],
+             "txt/empty.txt": ""}
+    for name, body in files.items():
+        with open(f"{landing}/{name}", "w", encoding="utf-8") as out:
+            out.write(body)
+    first = {r.feed: r.asDict() for r in ingest.stage_landing_folder(spark, landing, root, history).collect()}
+    assert sorted(os.listdir(history)) == ["a.json", "b.txt"]
+    assert os.listdir(f"{landing}/json") == ["bad.json"] and os.listdir(f"{landing}/txt") == ["empty.txt"]
+    assert (first["json"]["rows_staged"], first["txt"]["rows_staged"], first["txt"]["empty"]) == (2, 1, 1)
+    again = {r.feed: r.asDict() for r in ingest.stage_landing_folder(spark, landing, root, history).collect()}
+    assert again == first
+    shutil.rmtree(base)
