@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import materialize, shared_dir
+
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label every vertex (column ``v``) with the smallest vertex of its component (column ``label``).
@@ -18,14 +20,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``edges`` has columns ``src`` and ``dst`` (any direction).  Minimum labels
     are propagated along edges until no label changes.
     """
+    shared_dir(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = vertices.select("v").distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
+    labels = materialize(vertices.select("v").distinct().withColumn("label", F.col("v")))
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("v", "src"), "src") \
             .select(F.col("dst").alias("v"), "label")
         proposal = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
-        new = proposal.checkpoint(eager=True)
+        new = materialize(proposal)
         changed = new.join(labels.withColumnRenamed("label", "old"), "v") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
@@ -40,6 +43,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     ``edges`` has ``src``, ``dst`` and a positive ``weight``.  Returns ``node``
     and ``rank`` (summing to 1), iterating until the L1 change is below ``tol``.
     """
+    shared_dir(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))) \
         .distinct().checkpoint(eager=True)
     n = nodes.count()
@@ -50,7 +54,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
         .checkpoint(eager=True)
     dangling_nodes = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left_anti") \
         .withColumn("_d", F.lit(True)).checkpoint(eager=True)
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
     for _ in range(max_rounds):
         flow = share.join(ranks.withColumnRenamed("node", "src"), "src") \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
@@ -58,7 +62,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
         new = nodes.join(flow, "node", "left").crossJoin(F.broadcast(dangling)).select(
             "node", (F.lit((1 - damping) / n)
                      + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_dm") / F.lit(n))).alias("rank"))
-        new = new.checkpoint(eager=True)
+        new = materialize(new)
         delta = new.join(ranks.withColumnRenamed("rank", "_old"), "node") \
             .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new

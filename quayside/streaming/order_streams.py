@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quayside.operators.orders import CURRENT_ORDER_COLUMNS, reduce_to_latest
+from quayside.session import materialize
 from quayside.sinks import upsert
 from quayside.sinks.staged import write_batch
 from quayside.streaming.common import batch_key, run_available_now
@@ -71,7 +72,7 @@ def stock_levels(spark: SparkSession, stream: DataFrame, lines: DataFrame, produ
             arriving = arriving.join(before, "transaction_id", "left_anti")
         except AnalysisException:
             pass
-        arriving = arriving.withColumn("batch_no", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
+        arriving = materialize(arriving.withColumn("batch_no", F.lit(batch_id).cast("bigint")))
         taken = distinct_lines.join(arriving, "transaction_id").groupBy("product_id").agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
         key = batch_key(session, batch_id)
