@@ -136,3 +136,19 @@ def test_json_export_stages_back_to_the_same_values(spark, odd_dir):
     assert staged.select(*cols).exceptAll(exported.select(*cols)).count() == 0
     assert exported.select(*cols).exceptAll(staged.select(*cols)).count() == 0
     assert staged.count() == source.count()
+
+
+def test_history_merge_equals_rebuild(spark, odd_dir):
+    from quayside.operators import customers
+    profiles = spark.read.parquet(f"{odd_dir}/customer_profiles.parquet")
+    cut = profiles.approxQuantile("customer_id", [0.5], 0.0)[0]
+    newest = profiles.groupBy("customer_id").agg(F.max("updated_at").alias("_m"))
+    tagged = profiles.join(newest, "customer_id")
+    late = (F.col("updated_at") == F.col("_m")) & (F.col("customer_id") <= F.lit(cut))
+    old = tagged.where(~late).drop("_m")
+    new = tagged.where(late).drop("_m")
+    first_id = profiles.agg(F.min("customer_id")).first()[0]
+    resent = old.where(F.col("customer_id") == first_id)   # versions already in the history, sent again
+    merged = customers.merge_history(customers.customer_history(old), new.unionByName(resent))
+    rebuilt = customers.customer_history(profiles)
+    assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
