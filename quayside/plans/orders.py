@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.text import ntz_micros
 from quayside.operators import customers as cust
 from quayside.operators import inventory, orders, sales
 from quayside.session import run_dir, shared_dir
@@ -24,12 +25,27 @@ def _totals(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_totals(_current(spark, folder), _priced(spark, folder))
 
 
-def current_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the order change log into a bucketed current-orders table and read it back."""
+def current_orders(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Merge the order change log, batch by batch in arrival order, into a bucketed current-orders table.
+
+    The log is cut into ``batches`` slices of received_at; each slice is merged
+    by transaction_id into the table, which is then read back.  Because the
+    merge keeps the latest change, late rows never overwrite newer state and
+    the table equals a reduction of the whole log.
+    """
     shared_dir(spark)
     table = run_dir(spark, "current_orders") + "/table"
-    upsert.merge_latest(spark, table, read_table(spark, folder, "purchases"), "transaction_id",
-                        orders.reduce_to_latest)
+    changes = read_table(spark, folder, "purchases")
+    arrival = ntz_micros(F.col("received_at"))
+    cuts = changes.select(arrival.alias("m")).approxQuantile("m", [i / batches for i in range(1, batches)], 0.001)
+    bounds = [None] + sorted(set(cuts)) + [None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = changes
+        if lo is not None:
+            part = part.where(arrival >= F.lit(lo))
+        if hi is not None:
+            part = part.where(arrival < F.lit(hi))
+        upsert.merge_latest(spark, table, part, "transaction_id", orders.reduce_to_latest)
     return upsert.read_current(spark, table).select(*orders.CURRENT_ORDER_COLUMNS)
 
 
