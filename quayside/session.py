@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -64,3 +66,16 @@ def materialize(df: DataFrame) -> DataFrame:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, so that their Python workers can import it.
+
+    Needed once per application by jobs with Python functions; a cluster that
+    has the package installed loses nothing by it.
+    """
+    context = spark.sparkContext
+    if any(path.endswith("/quayside.zip") for path in context.listFiles):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    context.addPyFile(shutil.make_archive(f"{tempfile.mkdtemp(prefix='quayside-')}/quayside", "zip", root, "quayside"))
