@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import quality_rules, text_models
+from quayside.llm import bpe, html_text, language, quality_rules, text_models
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
 
@@ -47,3 +49,31 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = text_models.score_quality(docs, _labelled(spark, folder, docs, "quality"))
     return scores.select("doc_id", (_part(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document; a quarter of the documents is never learned from."""
+    docs = _documents(spark, folder).select("doc_id", "text", "lang")
+    model = language.fit_language_model(docs.where(_part(4) != 2))
+    found = docs.select("doc_id", language.predicted_language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", (_part(4) == 2).alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def token_round_trips(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count of each document, with digests of its token numbers and of the text they decode to.
+
+    ``tokenizer`` is the path of a tokenizer file; by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names.
+    """
+    coder = bpe.Tokenizer(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = _documents(spark, folder).select("doc_id", coder.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page and its length."""
+    ship_package(spark)
+    pages = read_table(spark, folder, "pages")
+    return pages.select("page_id", "url", html_text.extracted_text(F.col("html")).alias("text")) \
+        .withColumn("n_chars", F.char_length("text").cast("long"))
