@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, html_text, language, quality_rules, text_models
+from quayside.llm import benchmark_leaks, bpe, html_text, language, quality_rules, repeated_passages, text_models
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
 
@@ -77,3 +77,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     return pages.select("page_id", "url", html_text.extracted_text(F.col("html")).alias("text")) \
         .withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark item's words in shared runs, one row for each such item."""
+    found = benchmark_leaks.leaked_items(read_table(spark, folder, "benchmark"), F.col("text"))
+    return _documents(spark, folder).select("doc_id", found.alias("found")) \
+        .select("doc_id", F.explode("found").alias("found")) \
+        .select("doc_id", F.col("found.item").alias("item_id"), "found.coverage", "found.tiles", "found.longest")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document, and how many lie in passages that occur in an earlier document; digest of the rest."""
+    kept = repeated_passages.without_repeats(_documents(spark, folder).select("doc_id", "text"), one_space=True)
+    return kept.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
