@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import benchmark_leaks, bpe, html_text, language, quality_rules, repeated_passages, text_models
+from quayside.llm import benchmark_leaks, bpe, html_text, language, near_duplicates, quality_rules, repeated_passages, text_models
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
 
@@ -91,3 +91,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document, and how many lie in passages that occur in an earlier document; digest of the rest."""
     kept = repeated_passages.without_repeats(_documents(spark, folder).select("doc_id", "text"), one_space=True)
     return kept.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies each document belongs to, on shingles of four words; the smallest id of each is kept."""
+    groups = near_duplicates.near_duplicate_groups(_documents(spark, folder), shingle=4)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("group").alias("component_id"),
+                         F.col("id").eqNullSafe(F.col("group")).alias("kept"))
