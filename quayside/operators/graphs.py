@@ -14,27 +14,33 @@ from pyspark.sql import functions as F
 from quayside.session import materialize, shared_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex (column ``v``) with the smallest vertex of its component (column ``label``).
 
-    ``edges`` has columns ``src`` and ``dst`` (any direction).  Minimum labels
-    are propagated along edges until no label changes.
+    ``edges`` has columns ``src`` and ``dst`` (any direction).  Two steps take
+    turns until the links no longer change: each vertex links its larger
+    neighbours to the smallest one it knows, then its smaller neighbours.  The
+    number of rounds grows with the logarithm of the longest path.
     """
     shared_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = materialize(vertices.select("v").distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("v", "src"), "src") \
-            .select(F.col("dst").alias("v"), "label")
-        proposal = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
-        new = materialize(proposal)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    high, low = F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
+    links = materialize(edges.select(high, low).where(F.col("high") != F.col("low")).distinct())
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if state == before or state[0] == 0:
             break
-    return labels
+        before = state
+        both = links.select(F.col("high").alias("at"), F.col("low").alias("near")) \
+            .unionByName(links.select(F.col("low").alias("at"), F.col("high").alias("near")))
+        least = both.groupBy("at").agg(F.min("near").alias("least"))
+        raised = both.where(F.col("near") > F.col("at")).join(least, "at") \
+            .select(F.col("near").alias("high"), F.least("at", "least").alias("low")).distinct()
+        least = raised.groupBy("high").agg(F.min("low").alias("least"))
+        lowered = raised.join(least, "high").where(F.col("low") != F.col("least")).select(F.col("low").alias("high"), F.col("least").alias("low"))
+        links = materialize(lowered.unionByName(least.withColumnRenamed("least", "low")).distinct())
+    return vertices.select("v").distinct().join(links.withColumnRenamed("high", "v"), "v", "left") \
+        .select("v", F.coalesce("low", "v").alias("label"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 1000) -> DataFrame:
