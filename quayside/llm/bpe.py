@@ -16,18 +16,16 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from quayside.llm.words import text_slices
+from quayside.llm.columns import with_column
 
 KEPT_WORDS = 400_000
 KEPT_PAIRS = 1 << 18
@@ -178,36 +176,32 @@ def _coder(file: str) -> Coder:
 
 
 class Tokenizer:
-    """Column functions that encode and decode with one tokenizer file."""
+    """Encodes and decodes columns with one tokenizer file."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             self.file = spark.sparkContext.broadcast(file.read())
 
-    def encode(self, text: Column) -> Column:
-        """Token numbers of each whole text; none for a null or empty text."""
+    def encode(self, docs: DataFrame, text: str = "text", result: str = "ids") -> DataFrame:
+        """Add the token numbers of each whole text; none for a null or empty text."""
         file = self.file
 
         def encoded(texts: pa.Array) -> pa.Array:
             coder = _coder(file.value)
-            parts = [coder.encode(text) if text else b"" for part in text_slices(texts) for text in part.to_pylist()]
-            bounds = np.concatenate([[0], np.cumsum([len(part) // 4 for part in parts])]).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(bounds), pa.Array.from_buffers(
-                pa.int32(), int(bounds[-1]), [None, pa.py_buffer(b"".join(parts))]))
+            parts = [coder.encode(text) if text else b"" for text in texts.to_pylist()]
+            bounds = np.cumsum([0, *(len(part) // 4 for part in parts)])
+            numbers = pa.Array.from_buffers(pa.int32(), int(bounds[-1]), [None, pa.py_buffer(b"".join(parts))])
+            return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), numbers)
 
-        return F.arrow_udf(encoded, ArrayType(IntegerType(), False)).asNondeterministic()(text)
+        return with_column(docs, result, ArrayType(IntegerType()), text, encoded)
 
-    def decode(self, numbers: Column) -> Column:
-        """The text of each list of token numbers, special tokens included; empty for null or no numbers."""
+    def decode(self, docs: DataFrame, numbers: str = "ids", result: str = "decoded", drop_numbers: bool = False) -> DataFrame:
+        """Add the text of each list of token numbers, special tokens included; empty for null or no numbers."""
         file = self.file
 
-        def texts_of(lists: pa.Array) -> Iterator[bytes]:
-            coder = _coder(file.value)
-            for numbers in lists:
-                yield coder.decode(numbers.values.to_numpy()) if numbers.is_valid else b""
-
         def decoded(lists: pa.Array) -> pa.Array:
-            return pa.array(texts_of(lists), pa.binary()).cast(pa.string())
-
-        return F.arrow_udf(decoded, StringType()).asNondeterministic()(numbers)
+            coder = _coder(file.value)
+            texts = [coder.decode(numbers.values.to_numpy()) if numbers.is_valid else b"" for numbers in lists]
+            return pa.array(texts, pa.binary()).cast(pa.string())
 
+        return with_column(docs, result, StringType(), numbers, decoded, drop_numbers)

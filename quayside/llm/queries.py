@@ -65,10 +65,11 @@ def token_round_trips(spark: SparkSession, folder: str, tokenizer: str | None =
     ``tokenizer`` is the path of a tokenizer file; by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names.
     """
     coder = bpe.Tokenizer(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = _documents(spark, folder).select("doc_id", coder.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    encoded = coder.encode(_documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
+    return coder.decode(encoded, drop_numbers=True) \
+        .select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
