@@ -23,7 +23,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -94,8 +94,8 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _shared_seeds(keyed: DataFrame, window: int, frequent: np.ndarray) -> DataFrame:
-    """For each text ``key``, the seeds of its pieces that other texts have too; frequent ones are left out."""
+def _shared_seeds(texts: DataFrame, window: int, frequent: np.ndarray) -> DataFrame:
+    """For each text (``key``, ``text``), the seeds of its pieces that different texts have too; frequent ones are left out."""
     def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
@@ -104,7 +104,7 @@ def _shared_seeds(keyed: DataFrame, window: int, frequent: np.ndarray) -> DataFr
                 yield pa.record_batch({"seed": pa.array(seed[rare]), "key": pa.array(keys[text[rare]])})
 
     same = Window.partitionBy("seed")
-    return keyed.select("key", "text").mapInArrow(seeds_of, "seed bigint, key bigint") \
+    return texts.mapInArrow(seeds_of, "seed bigint, key bigint") \
         .select("seed", "key", F.min("key").over(same).alias("least"), F.max("key").over(same).alias("most")) \
         .where(F.col("least") != F.col("most")).groupBy("key").agg(F.collect_list("seed").alias("seeds"))
 
@@ -116,30 +116,34 @@ def _binary(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(words[at])])
 
 
-def _candidate_pieces(seeded: DataFrame, window: int, frequent: np.ndarray) -> DataFrame:
-    """Pieces that may repeat: ``route`` to a shard, ``words``, and the ``id``, ``key`` and first word they come from."""
+def _candidate_pieces(seeded: DataFrame, text: str, window: int, frequent: np.ndarray, shards: int) -> DataFrame:
+    """Pieces that may repeat: their ``shard`` and ``words``, and the ``id``, ``key`` and first word they come from.
+
+    Of equal texts only the one with the smallest id is cut.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            lists = batch.column(3)
+            batch = batch.filter(pc.equal(batch.column("_id"), batch.column("_first")))
+            ids, keys = batch.column("_id").to_numpy(), batch.column("_key").to_numpy()
+            lists = batch.column("_seeds")
             owners = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths().fill_null(0)))
             marks = owners.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             shared = np.sort(np.asarray(lists.flatten()).view(np.uint64) ^ marks) if len(owners) else marks
-            for hashes, bounds, text, first, windows, seed in _pieces(batch.column(2), window):
-                begins = first - bounds[text - (text[0] - np.searchsorted(bounds, first[0], "right") + 1)]
+            for hashes, bounds, row, first, windows, seed in _pieces(batch.column(text), window):
+                begins = first - bounds[row - (row[0] - np.searchsorted(bounds, first[0], "right") + 1)]
                 often = _among(seed, frequent)
-                plain = ~often & _among(seed.view(np.uint64) ^ (text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), shared)
+                plain = ~often & _among(seed.view(np.uint64) ^ (row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), shared)
                 alone = np.repeat(first[often] - np.cumsum(windows[often]) + windows[often], windows[often]) + np.arange(windows[often].sum())
-                text_of = np.concatenate([text[plain], np.repeat(text[often], windows[often])])
+                row_of = np.concatenate([row[plain], np.repeat(row[often], windows[often])])
                 start = np.concatenate([first[plain], alone])
                 within = np.concatenate([begins[plain], alone - np.repeat((first - begins)[often], windows[often])])
                 size = np.concatenate([windows[plain] + window - 1, np.full(len(alone), window)])
                 routes = np.concatenate([seed[plain], sequence_hashes(hashes, window)[alone].view(np.int64)])
                 yield pa.record_batch({
-                    "route": pa.array(routes), "words": _binary((hashes >> np.uint64(32)).astype(np.uint32), start, size),
-                    "id": pa.array(ids[text_of]), "key": pa.array(keys[text_of]), "start": pa.array(within.astype(np.int32))})
+                    "shard": pa.array((routes.view(np.uint64) % np.uint64(shards)).astype(np.int32)), "words": _binary((hashes >> np.uint64(32)).astype(np.uint32), start, size),
+                    "id": pa.array(ids[row_of]), "key": pa.array(keys[row_of]), "start": pa.array(within.astype(np.int32))})
 
-    return seeded.select("id", "key", "text", "seeds").mapInArrow(cut, "route bigint, words binary, id bigint, key bigint, start int")
+    return seeded.mapInArrow(cut, "shard int, words binary, id bigint, key bigint, start int")
 
 
 def _earliest(window: int):
@@ -167,46 +171,24 @@ def _earliest(window: int):
             limits = np.append(np.stack([lows, highs], 1).ravel(), len(owners))
             earliest[repeated] = np.minimum.reduceat(np.append(owners, np.iinfo(np.int64).max), limits)[:-1:2][which]
         bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-        return pa.table({"route": shard.column("route"), "digest": shard.column("digest"),
-                         "earliest": pa.ListArray.from_arrays(bounds, pa.array(earliest))})
+        return pa.table({"digest": shard.column("digest"), "earliest": pa.ListArray.from_arrays(bounds, pa.array(earliest))})
 
     return search
 
 
-def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """For each text with repeats, by ``key``, the first words of its windows that also start in a text with a smaller id.
-
-    ``key`` is that of :func:`text_key`.  Rows with a null id come after all others.
-    """
-    last = F.lit(2 ** 63 - 1)
-    keyed = docs.select(F.coalesce(F.col(doc_id).cast("long"), last).alias("id"), text_key(doc_id, text).alias("key"),
-                        F.col(text).alias("text")).where(F.col("text").isNotNull())
-    frequent = frequent_seeds(keyed.select("text"), window)
-    size = keyed.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    pieces = _candidate_pieces(keyed.join(_shared_seeds(keyed, window, frequent), "key", "left"), window, frequent)
-    found = pieces.groupBy("route", "words").agg(F.min("id").alias("id")) \
-        .select(F.pmod("route", F.lit(1 + size // SHARD_BYTES)).alias("shard"), "route", F.xxhash64("words").alias("digest"), "words", "id") \
-        .groupBy("shard").applyInArrow(_earliest(window), "route bigint, digest bigint, earliest array<bigint>")
-    later = F.filter(F.transform("earliest", lambda first, at: F.when(first < F.col("id"), F.col("start") + at)), lambda at: at.isNotNull())
-    return pieces.select("route", F.xxhash64("words").alias("digest"), "id", "key", "start").join(found, ["route", "digest"]) \
-        .select("key", later.alias("starts")).where(F.size("starts") > 0) \
-        .groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-
-
-def text_key(doc_id: str, text: str) -> Column:
-    """A number for each distinct row of id and text."""
-    return F.xxhash64(F.col(doc_id), F.col(text))
-
-
 def _cut_texts(window: int, one_space: bool):
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, copies: pa.Array, starts: pa.Array) -> pa.Array:
         totals, removed, kept, row = [], [], [], 0
         for part in text_slices(texts):
             for text in part.cast(pa.binary()).to_pylist():
                 words = (text or b"").split()
-                gone = starts[row]
+                gone, copy = starts[row], copies[row].as_py()
                 row += 1
                 totals.append(len(words))
+                if copy and len(words) >= window:
+                    removed.append(len(words))
+                    kept.append(b"")
+                    continue
                 if not gone.is_valid or not len(gone):
                     removed.append(0)
                     kept.append(b" ".join(words) if one_space else text)
@@ -235,9 +217,25 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if ``one_space`` is set.  Texts of fewer words than a window stay whole, and
     a null text has no words.  All columns and rows of ``docs`` are kept.
     """
+    last = F.lit(2 ** 63 - 1)
+    rows = docs.select("*", F.coalesce(F.col(doc_id).cast("long"), last).alias("_id"), F.xxhash64(text).alias("_key"))
+    texts = docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    frequent = frequent_seeds(texts.select("text"), window)
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+
+    # The rows of a text are joined twice by the same key, with all columns, so that Spark can deal them out once.
+    firsts = rows.groupBy("_key").agg(F.min("_id").alias("_first"))
+    seeds = _shared_seeds(texts, window, frequent).select(F.col("key").alias("_key"), F.col("seeds").alias("_seeds"))
+    pieces = _candidate_pieces(rows.join(firsts, "_key", "left").join(seeds, "_key", "left"), text, window, frequent, 1 + size // SHARD_BYTES)
+    digest = F.xxhash64("words").alias("digest")
+    found = pieces.groupBy("shard", "words").agg(F.min("id").alias("id")).select("shard", digest, "words", "id") \
+        .groupBy("shard").applyInArrow(_earliest(window), "digest bigint, earliest array<bigint>")
+    later = F.filter(F.transform("earliest", lambda first, at: F.when(first < F.col("id"), F.col("start") + at)), lambda at: at.isNotNull())
+    starts = pieces.select(digest, "id", "key", "start").join(found, "digest").select("key", later.alias("starts")) \
+        .where(F.size("starts") > 0).groupBy(F.col("key").alias("_key")).agg(F.flatten(F.collect_list("starts")).alias("_starts"))
+
     kind = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("text", StringType())])
     cut = F.arrow_udf(_cut_texts(window, one_space), kind).asNondeterministic()
-    rows = docs.select(F.struct("*").alias("_row"), text_key(doc_id, text).alias("key"))
-    joined = rows.join(repeated_windows(docs, doc_id, text, window), "key", "left")
-    return joined.select("_row", cut(F.col("_row")[text], F.col("starts").cast(ArrayType(IntegerType()))).alias("_kept")) \
-        .select(*(F.col("_row")[name].alias(name) for name in docs.columns if name != result), F.col("_kept").alias(result))
+    return rows.join(firsts, "_key", "left").join(starts, "_key", "left").select(
+        *(name for name in docs.columns if name != result),
+        cut(F.col(text), F.col("_id") > F.col("_first"), F.col("_starts").cast(ArrayType(IntegerType()))).alias(result))
