@@ -42,3 +42,14 @@ def with_column(docs: DataFrame, result: str, kind: DataType, source: str, compu
                 first = last
 
     return docs.mapInArrow(run, schema)
+
+
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """The given names for helper columns, lengthened where ``docs`` has such a column."""
+    taken = {name.lower() for name in docs.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free

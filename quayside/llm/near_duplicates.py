@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from quayside.llm.columns import free_names
 from quayside.llm.words import LOWER, mixed, sequence_hashes, split_words, text_slices
 from quayside.operators.graphs import connected_components
 from quayside.session import materialize
@@ -189,6 +190,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         .unionByName(profiles.where("n = 0").select("key", F.col("n").alias("n_shingles"), F.col("id").alias("group"), "id"))
 
 
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+    """Keep the row with the smallest id of each group; of rows with a null id, only those that are alone in their group.
+
+    Rows that repeat a kept row in id and text stay, too.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text, shingle, percent)
+    (key,) = free_names(docs, "_key")
+    kept = groups.where(F.col("id").eqNullSafe(F.col("group"))).select(F.col("key").alias(key)).distinct()
+    return docs.withColumn(key, row_key(doc_id, text)).join(kept, key, "left_semi").select(docs.columns)
+
+
 def row_key(doc_id: str, text: str) -> Column:
     """A number for each distinct row of id and text."""
     return F.xxhash64(F.col(doc_id), F.col(text))

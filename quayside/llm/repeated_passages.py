@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from quayside.llm.columns import free_names
 from quayside.llm.fm_index import FMIndex
 from quayside.llm.words import sequence_hashes, sequence_starts, split_words, text_slices
 from quayside.session import materialize
@@ -116,16 +117,20 @@ def _binary(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(words[at])])
 
 
-def _candidate_pieces(seeded: DataFrame, text: str, window: int, frequent: np.ndarray, shards: int) -> DataFrame:
+def _candidate_pieces(seeded: DataFrame, names: tuple[str, ...], window: int, frequent: np.ndarray, shards: int) -> DataFrame:
     """Pieces that may repeat: their ``shard`` and ``words``, and the ``id``, ``key`` and first word they come from.
 
-    Of equal texts only the one with the smallest id is cut.
+    ``names`` are the columns with a row's id, the smallest id and key of its
+    text, the shared seeds and the text.  Of equal texts only the one with the
+    smallest id is cut.
     """
+    own, first_id, key, shared_seeds, text = names
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pc.equal(batch.column("_id"), batch.column("_first")))
-            ids, keys = batch.column("_id").to_numpy(), batch.column("_key").to_numpy()
-            lists = batch.column("_seeds")
+            batch = batch.filter(pc.equal(batch.column(own), batch.column(first_id)))
+            ids, keys = batch.column(own).to_numpy(), batch.column(key).to_numpy()
+            lists = batch.column(shared_seeds)
             owners = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths().fill_null(0)))
             marks = owners.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             shared = np.sort(np.asarray(lists.flatten()).view(np.uint64) ^ marks) if len(owners) else marks
@@ -218,24 +223,26 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     a null text has no words.  All columns and rows of ``docs`` are kept.
     """
     last = F.lit(2 ** 63 - 1)
-    rows = docs.select("*", F.coalesce(F.col(doc_id).cast("long"), last).alias("_id"), F.xxhash64(text).alias("_key"))
+    order, key, first, seeds, starts = free_names(docs, "_id", "_key", "_first", "_seeds", "_starts")
+    rows = docs.select("*", F.coalesce(F.col(doc_id).cast("long"), last).alias(order), F.xxhash64(text).alias(key))
     texts = docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     frequent = frequent_seeds(texts.select("text"), window)
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
 
     # The rows of a text are joined twice by the same key, with all columns, so that Spark can deal them out once.
-    firsts = rows.groupBy("_key").agg(F.min("_id").alias("_first"))
-    seeds = _shared_seeds(texts, window, frequent).select(F.col("key").alias("_key"), F.col("seeds").alias("_seeds"))
-    pieces = _candidate_pieces(rows.join(firsts, "_key", "left").join(seeds, "_key", "left"), text, window, frequent, 1 + size // SHARD_BYTES)
+    firsts = rows.groupBy(key).agg(F.min(order).alias(first))
+    shared = _shared_seeds(texts, window, frequent).select(F.col("key").alias(key), F.col("seeds").alias(seeds))
+    pieces = _candidate_pieces(rows.join(firsts, key, "left").join(shared, key, "left"), (order, first, key, seeds, text), window,
+                               frequent, 1 + size // SHARD_BYTES)
     digest = F.xxhash64("words").alias("digest")
     found = pieces.groupBy("shard", "words").agg(F.min("id").alias("id")).select("shard", digest, "words", "id") \
         .groupBy("shard").applyInArrow(_earliest(window), "digest bigint, earliest array<bigint>")
-    later = F.filter(F.transform("earliest", lambda first, at: F.when(first < F.col("id"), F.col("start") + at)), lambda at: at.isNotNull())
-    starts = pieces.select(digest, "id", "key", "start").join(found, "digest").select("key", later.alias("starts")) \
-        .where(F.size("starts") > 0).groupBy(F.col("key").alias("_key")).agg(F.flatten(F.collect_list("starts")).alias("_starts"))
+    later = F.filter(F.transform("earliest", lambda earlier, at: F.when(earlier < F.col("id"), F.col("start") + at)), lambda at: at.isNotNull())
+    repeats = pieces.select(digest, "id", "key", "start").join(found, "digest").select("key", later.alias("starts")) \
+        .where(F.size("starts") > 0).groupBy(F.col("key").alias(key)).agg(F.flatten(F.collect_list("starts")).alias(starts))
 
     kind = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("text", StringType())])
     cut = F.arrow_udf(_cut_texts(window, one_space), kind).asNondeterministic()
-    return rows.join(firsts, "_key", "left").join(starts, "_key", "left").select(
+    return rows.join(firsts, key, "left").join(repeats, key, "left").select(
         *(name for name in docs.columns if name != result),
-        cut(F.col(text), F.col("_id") > F.col("_first"), F.col("_starts").cast(ArrayType(IntegerType()))).alias(result))
+        cut(F.col(text), F.col(order) > F.col(first), F.col(starts).cast(ArrayType(IntegerType()))).alias(result))
