@@ -32,6 +32,8 @@ from quayside.session import materialize
 SIGNATURE = 64
 TREES = 16
 SMALL_NODE = 24
+# How many minwise shingles the members of a node have in common, level by level.
+DEPTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
 # Differing bits of 128 in two sketches: sets of similarity 0.8 differ in 13 on average and hardly ever in over 36.
 FARTHEST, CLOSE = 36, 10
 _FACTORS = np.random.default_rng(21).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -115,14 +117,15 @@ def proposed_links(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets (``key``, ``n``, sketches, ``signature``) that are probably similar: ``src``, ``dst``, ``distance``."""
     member = F.struct("key", "n", "sketch1", "sketch2")
 
-    def branch(rows: DataFrame, level: int) -> DataFrame:
-        """Move rows of (``tree``, ``node``, set) to the child that their next minwise shingle names."""
-        at = F.pmod(F.col("tree") * 29 + level * (2 * F.col("tree") + 1), F.lit(SIGNATURE)).cast("int")
-        return rows.select("tree", F.xxhash64("node", F.element_at("signature", at + 1)).alias("node"), member.alias("set"))
+    def branch(rows: DataFrame, above: int, depth: int) -> DataFrame:
+        """Move rows of (``tree``, ``node``, set) to the child that their next minwise shingles name."""
+        named = [F.element_at("signature", F.pmod(F.col("tree") * 29 + level * (2 * F.col("tree") + 1), F.lit(SIGNATURE)).cast("int") + 1)
+                 for level in range(above, depth)]
+        return rows.select("tree", F.xxhash64("node", *named).alias("node"), member.alias("set"))
 
     roots = sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).withColumn("node", F.col("tree").cast("long"))
-    rows, links = branch(roots, 0), []
-    for level in range(1, SIGNATURE + 1):
+    rows, links = branch(roots, 0, DEPTHS[0]), []
+    for depth, below in zip(DEPTHS, (*DEPTHS[1:], None)):
         nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("node", "set.key"), "set")).alias("centre"))
         members = materialize(rows.join(nodes.where("size > 1").select("node", "size", F.col("centre.set").alias("centre")), "node"))
         small = members.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.collect_list("set").alias("sets"))
@@ -134,9 +137,9 @@ def proposed_links(sets: DataFrame, percent: int) -> DataFrame:
             stars.select(_link(F.col("set"), F.col("centre")).alias("link"))).select("link.*"))
         mixed_nodes = large.groupBy("node").agg(F.max(_distance(F.col("set"), F.col("centre"))).alias("spread")).where(F.col("spread") > CLOSE)
         going = large.join(mixed_nodes.select("node"), "node", "left_semi").select("tree", "node", F.col("set.key").alias("key"))
-        if going.isEmpty():
+        if below is None or going.isEmpty():
             break
-        rows = branch(going.join(sets, "key"), level)
+        rows = branch(going.join(sets, "key"), depth, below)
     found = links[0]
     for more in links[1:]:
         found = found.unionByName(more)
