@@ -7,13 +7,15 @@ hash; two sets agree in each with a probability equal to their similarity.
 Each of several independent trees starts with all distinct sets and branches by
 one such minwise shingle after another.  A small node is compared exhaustively.
 In a larger node every member is compared with one random member, and the node
-branches on, unless all resemble that member: then it is one group of copies.
+branches on, unless all resemble that member: then it is a family of copies.
 Similar sets stay together for some levels in most trees, so ``TREES`` sets the
-recall; work grows with the number of sets, never with pairs in a group.
+recall; work grows with the number of sets, never with pairs in a family.
 
 What the trees propose is confirmed on the full sets.  Groups are what links
 connect, so the closest link of each set is confirmed first, and others only
-where they could still join two groups.
+where they could still join two groups.  A copy with many changes may resemble
+only the least changed members of its family; sets that a family's random
+members turned down are therefore compared with its most central ones.
 """
 
 from __future__ import annotations
@@ -30,12 +32,13 @@ from quayside.operators.graphs import connected_components
 from quayside.session import materialize
 
 SIGNATURE = 64
-TREES = 16
+TREES = 12
 SMALL_NODE = 24
 # How many minwise shingles the members of a node have in common, level by level.
 DEPTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
+SAMPLES, CORES = 16, 8
 # Differing bits of 128 in two sketches: sets of similarity 0.8 differ in 13 on average and hardly ever in over 36.
-FARTHEST, CLOSE = 36, 10
+FARTHEST = 36
 _FACTORS = np.random.default_rng(21).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -135,7 +138,7 @@ def proposed_links(sets: DataFrame, percent: int) -> DataFrame:
         stars = large.where((F.col("set.key") != F.col("centre.key")) & _alike(F.col("set"), F.col("centre"), percent))
         links.append(small.select(F.explode(pairs).alias("link")).unionByName(
             stars.select(_link(F.col("set"), F.col("centre")).alias("link"))).select("link.*"))
-        mixed_nodes = large.groupBy("node").agg(F.max(_distance(F.col("set"), F.col("centre"))).alias("spread")).where(F.col("spread") > CLOSE)
+        mixed_nodes = large.groupBy("node").agg(F.bool_or(~_alike(F.col("set"), F.col("centre"), percent)).alias("mixed")).where("mixed")
         going = large.join(mixed_nodes.select("node"), "node", "left_semi").select("tree", "node", F.col("set.key").alias("key"))
         if below is None or going.isEmpty():
             break
@@ -146,6 +149,40 @@ def proposed_links(sets: DataFrame, percent: int) -> DataFrame:
     return found.groupBy("src", "dst").agg(F.min("distance").alias("distance"))
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), *links.columns[2:]))
+
+
+def _open(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links between different groups, with the groups' labels as ``one`` and ``other``."""
+    return links.join(labels.select(F.col("v").alias("src"), F.col("label").alias("one")), "src") \
+        .join(labels.select(F.col("v").alias("dst"), F.col("label").alias("other")), "dst") \
+        .where(F.col("one") != F.col("other")).select("src", "dst", "one", "other")
+
+
+def _links_to_cores(open_links: DataFrame, labels: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links from sets near a large group to its most central members.
+
+    Shingles that at least half of a sample of the group have are taken for
+    those of its common source; the members closest to these are the cores.
+    """
+    member = F.struct("key", "n", "sketch1", "sketch2")
+    sizes = labels.groupBy("label").count().where(F.col("count") > SMALL_NODE).select("label")
+    members = labels.withColumnRenamed("v", "key").join(sizes, "label")
+    drawn = members.groupBy("label", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(SAMPLES))).agg(F.min_by("key", F.xxhash64("key", F.lit(3))).alias("key"))
+    source = drawn.join(full, "key").select("label", F.explode("shingles").alias("shingle")).groupBy("label", "shingle").count() \
+        .where(F.col("count") >= SAMPLES // 2).groupBy("label").agg(F.collect_list("shingle").alias("source"))
+    shared = F.size(F.array_intersect("shingles", "source"))
+    apart = -shared / (F.size("shingles") + F.size("source") - shared)
+    cores = members.join(full, "key").join(source, "label").select("label", "key", apart.alias("apart")) \
+        .groupBy("label", F.pmod(F.xxhash64("key", F.lit(2)), F.lit(CORES))).agg(F.min(F.struct("apart", "key")).alias("best")) \
+        .select("label", F.col("best.key").alias("key")).join(sets, "key").select("label", member.alias("core"))
+    near = open_links.select(F.col("src").alias("key"), F.col("other").alias("label")) \
+        .unionByName(open_links.select(F.col("dst").alias("key"), F.col("one").alias("label"))).distinct()
+    return near.join(sets, "key").select("label", member.alias("set")).join(cores, "label").where(_alike(F.col("set"), F.col("core"), percent)) \
+        .select(_link(F.col("set"), F.col("core")).alias("link")).select("link.src", "link.dst").distinct()
+
+
 def _confirmed(links: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links whose full sets (``key``, ``shingles``) reach the similarity."""
     first = full.select(F.col("key").alias("src"), F.col("shingles").alias("one"))
@@ -174,17 +211,18 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     full = materialize(rows.select("key", "text").join(ends, "key", "left_semi").dropDuplicates(["key"])
                        .select("key", _full_sets(shingle)("text").alias("shingles")))
 
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "distance"))
-    closest = both.groupBy("src").agg(F.min(F.struct("distance", "dst")).alias("best")) \
+    vertices = ends.withColumnRenamed("key", "v")
+    closest = _both_ways(links).groupBy("src").agg(F.min(F.struct("distance", "dst")).alias("best")) \
         .select(F.least("src", "best.dst").alias("src"), F.greatest("src", "best.dst").alias("dst")).distinct()
     sure = materialize(_confirmed(closest, full, percent))
-    vertices = ends.withColumnRenamed("key", "v")
     labels = materialize(connected_components(vertices, sure))
-    open_links = links.join(labels.select(F.col("v").alias("src"), F.col("label").alias("one")), "src") \
-        .join(labels.select(F.col("v").alias("dst"), F.col("label").alias("other")), "dst").where(F.col("one") != F.col("other"))
-    more = materialize(_confirmed(open_links.select("src", "dst"), full, percent))
+    more = materialize(_confirmed(_open(links, labels).select("src", "dst"), full, percent))
     if not more.isEmpty():
-        labels = connected_components(vertices, sure.unionByName(more))
+        sure = sure.unionByName(more)
+        labels = materialize(connected_components(vertices, sure))
+    last = materialize(_confirmed(_links_to_cores(_open(links, labels), labels, sets, full, percent), full, percent))
+    if not last.isEmpty():
+        labels = connected_components(vertices, sure.unionByName(last))
 
     labelled = sets.select("digest", "key", "id").join(labels.withColumnRenamed("v", "key"), "key", "left") \
         .select("digest", "id", F.coalesce("label", "key").alias("label"))
