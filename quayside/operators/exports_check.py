@@ -12,8 +12,8 @@ MONEY = "decimal(18,2)"
 STATUSES = ["Completed", "Pending", "Cancelled"]
 METHODS = ["Credit Card", "PayPal", "Bank Transfer"]
 
-# One flattened item: name (all text before the last ' (ID: '), id, quantity and total.
-ITEM_PATTERN = r"^(.*) \(ID: ([0-9]+)\), Quantity: ([0-9]+), Total: (" + AMOUNT_PATTERN.strip("^$") + r")$"
+# One flattened item: name (all text before the last ' (ID: ', line breaks included), id, quantity and total.
+ITEM_PATTERN = r"(?s)\A(.*) \(ID: ([0-9]+)\), Quantity: ([0-9]+), Total: (" + AMOUNT_PATTERN.strip("^$") + r")\z"
 
 
 def _canonical(value: Column, choices: list[str]) -> Column:
@@ -58,7 +58,7 @@ def _items(details: Column) -> Column:
 
 def parse_transaction_details(exports: DataFrame) -> DataFrame:
     """One row per flattened item, parsed back into name, product id, quantity and total."""
-    rows = exports.select("source_file", "transaction_id", "transaction_details").distinct() \
+    rows = exports.distinct().select("source_file", "transaction_id", "transaction_details") \
         .where(F.col("transaction_details").isNotNull() & (F.col("transaction_details") != ""))
     items = rows.select("source_file", "transaction_id",
                         F.posexplode(_items(F.col("transaction_details"))).alias("_i", "_t"))
@@ -107,10 +107,16 @@ def product_name_conflicts(products: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, distinct rows and repeated rows of every table (nulls equal, arrays element-wise)."""
+    """Rows, distinct rows and repeated rows of every table (nulls equal, arrays element-wise).
+
+    Rows are compared by two 64-bit hashes of all their values and of which are
+    null, so long texts are never shuffled.
+    """
     out = None
     for name, df in tables.items():
-        groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+        values = [x for c in df.columns for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+        groups = df.groupBy(*[F.xxhash64(F.lit(seed), *values).alias(f"_h{seed}") for seed in (1, 2)]) \
+            .agg(F.count(F.lit(1)).alias("_n"))
         summary = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
                              F.count(F.lit(1)).alias("distinct_rows")).select(
             F.lit(name).alias("table_name"), "rows", "distinct_rows",

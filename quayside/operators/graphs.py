@@ -43,7 +43,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         .select("v", F.coalesce("low", "v").alias("label"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``.  Returns ``node``
@@ -61,7 +61,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     dangling_nodes = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left_anti") \
         .withColumn("_d", F.lit(True)).checkpoint(eager=True)
     ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
+    while True:
         flow = share.join(ranks.withColumnRenamed("node", "src"), "src") \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
         dangling = ranks.join(dangling_nodes, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dm"))
@@ -73,5 +73,4 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
             .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new
         if delta < tol:
-            break
-    return ranks
+            return ranks

@@ -134,8 +134,8 @@ def flatten_details(nested: DataFrame) -> DataFrame:
     return nested.select("transaction_id", details_text(F.col("items")).alias("transaction_details"))
 
 
-def assemble_transactions(current: DataFrame, customers: DataFrame, priced: DataFrame) -> DataFrame:
-    """The denormalised 13-column order record.
+def assemble_transactions(current: DataFrame, customers: DataFrame, priced: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The denormalised 13-column order record, followed by the columns ``also`` of the current order.
 
     Joins the per-order rollup on transaction_id (already co-partitioned with
     the current-orders reduction), then the current customer on customer_id,
@@ -160,5 +160,5 @@ def assemble_transactions(current: DataFrame, customers: DataFrame, priced: Data
         F.lit("USD").alias("currency"),
         F.col("shipping_fee").cast(MONEY).alias("shipping_fee"),
         F.col("discount").cast(MONEY).alias("discount"),
-        F.coalesce("items", empty).alias("transaction_details"),
+        F.coalesce("items", empty).alias("transaction_details"), *also,
     )

@@ -5,16 +5,17 @@ size_bytes, body``.  Each file is judged whole (accepted, rejected with a
 reason, or empty) and parsed in place from its body, one row per file, so a
 bad file never blocks the good files of its batch and nothing is shuffled.
 
-* json: one top-level array of objects.  Values are parsed as VARIANT, so the
-  real JSON type of every value is checked (a number is not a string, "many"
-  is not an integer); keys match exactly, case included.
+* json: one top-level array of objects.  Each object is parsed as a VARIANT of
+  its own, so the real JSON type of every value is checked (a number is not a
+  string, "many" is not an integer) and the size limit of a VARIANT applies to
+  a post, not to a file; keys match exactly, case included.
 * txt / csv: comma-separated text with a header, read by header name
   (trimmed, any case, any order) with quoted commas, quotes and line breaks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import delimited
@@ -57,8 +58,9 @@ def _reason_list(prefix: str, names: Column) -> Column:
 
 def parse_json_posts(deliveries: DataFrame) -> DataFrame:
     """Judge and parse JSON post files: file columns, status, rows, reason and ``records``."""
-    v = F.try_parse_json(F.col("body"))
-    elems = F.try_variant_get(v, "$", "array<map<string,variant>>")
+    texts = F.when(F.col("body").rlike(r"\A\s*\["), F.from_json("body", "array<string>"))
+    objects = F.transform(texts, lambda t: F.try_variant_get(F.try_parse_json(t), "$", "map<string,variant>"))
+    elems = F.when(F.forall(objects, lambda o: o.isNotNull()), objects)
     keys = F.array_distinct(F.flatten(F.transform(elems, F.map_keys)))
     missing = F.filter(F.array(*[F.lit(k) for k in POST_KEYS]), lambda k: ~F.array_contains(keys, k))
 
@@ -74,7 +76,7 @@ def parse_json_posts(deliveries: DataFrame) -> DataFrame:
     judged = deliveries.select(
         *[c for c in DELIVERY_COLUMNS if c != "body"],
         F.when(empty, "empty")
-         .when(v.isNull(), "malformed JSON")
+         .when(texts.isNull(), F.when(F.col("body").rlike(r"\A\s*\["), "malformed JSON").otherwise("not a JSON array of objects"))
          .when(elems.isNull(), "not a JSON array of objects")
          .when(~F.col("body").rlike(r"\]\s*$"), "text after the JSON array")
          .when(F.size(elems) == 0, "empty JSON array")
@@ -158,13 +160,27 @@ def archive_plan(report: DataFrame, history_dir: str) -> DataFrame:
                            F.concat(F.lit(history_dir.rstrip("/") + "/"), file_name(F.col("file_path"))).alias("history_path"))
 
 
+def history_paths(reports: DataFrame, history_dir: str) -> DataFrame:
+    """Where each accepted delivery of the staging reports lies, or will lie, in the history folder.
+
+    The first delivery of a name keeps it.  Later ones get their id in front,
+    so nothing in the folder is ever replaced.  ``reports`` has the ``batch``
+    that staged each delivery.
+    """
+    name = file_name(F.col("file_path"))
+    earlier = Window.partitionBy(name).orderBy("batch", "feed", "file_id")
+    again = F.row_number().over(earlier) > 1
+    target = F.when(again, F.concat(F.hex("file_id"), F.lit("_"), name)).otherwise(name)
+    return reports.where(F.col("status") == "accepted").select(
+        "file_id", "feed", "file_path", F.concat(F.lit(history_dir.rstrip("/") + "/"), target).alias("history_path"))
+
+
 def redelivered_files(deliveries: DataFrame) -> DataFrame:
     """Deliveries whose exact path was delivered before, with the first delivery and a content check.
 
     Bodies are compared through their length and SHA-256 digest, so only
     fixed-size values travel through the per-path window.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy("file_path").orderBy("landed_at", "file_id")
     digest = deliveries.select("file_id", "file_path", "landed_at",
                                F.struct(F.length("body"), F.sha2("body", 256)).alias("_d"))

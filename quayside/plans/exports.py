@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import staging
-from quayside.plans.orders import _current, assemble_transactions
+from quayside.plans.orders import assemble_transactions
 from quayside.plans.landing import stage_feed
 from quayside.sinks import exports
 from quayside.session import run_dir
@@ -15,7 +15,7 @@ from quayside.sources.tables import read_table
 
 
 def _order_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.transactions_csv_rows(assemble_transactions(spark, folder), _current(spark, folder))
+    return exports.transactions_csv_rows(assemble_transactions(spark, folder, also=("created_at",)))
 
 
 def export_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:

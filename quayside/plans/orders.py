@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import ntz_micros
 from quayside.operators import customers as cust
 from quayside.operators import inventory, orders, sales
-from quayside.session import run_dir, shared_dir
+from quayside.session import run_dir
 from quayside.sinks import upsert
 from quayside.sources.tables import read_table
 
@@ -25,28 +25,20 @@ def _totals(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_totals(_current(spark, folder), _priced(spark, folder))
 
 
-def current_orders(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
-    """Merge the order change log, batch by batch in arrival order, into a bucketed current-orders table.
+def current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the order change log, older and newer arrivals apart, into a current-orders table and read it back.
 
-    The log is cut into ``batches`` slices of received_at; each slice is merged
-    by transaction_id into the table, which is then read back.  Because the
-    merge keeps the latest change, late rows never overwrite newer state and
-    the table equals a reduction of the whole log.
+    Merging keeps the latest change, so late rows never overwrite newer state
+    and the table equals a reduction of the whole log.
     """
-    shared_dir(spark)
-    table = run_dir(spark, "current_orders") + "/table"
+    table = upsert.KeyedTable(spark, run_dir(spark, "current_orders") + "/table", orders.reduce_to_latest)
     changes = read_table(spark, folder, "purchases")
     arrival = ntz_micros(F.col("received_at"))
-    cuts = changes.select(arrival.alias("m")).approxQuantile("m", [i / batches for i in range(1, batches)], 0.001)
-    bounds = [None] + sorted(set(cuts)) + [None]
-    for lo, hi in zip(bounds, bounds[1:]):
-        part = changes
-        if lo is not None:
-            part = part.where(arrival >= F.lit(lo))
-        if hi is not None:
-            part = part.where(arrival < F.lit(hi))
-        upsert.merge_latest(spark, table, part, "transaction_id", orders.reduce_to_latest)
-    return upsert.read_current(spark, table).select(*orders.CURRENT_ORDER_COLUMNS)
+    middle = changes.select(arrival.alias("m")).approxQuantile("m", [0.5], 0.001)
+    newer = F.coalesce(arrival >= F.lit(middle[0]), F.lit(False)) if middle else F.lit(False)
+    table.merge(changes.where(~newer), "older")
+    table.merge(changes.where(newer), "newer")
+    return table.read().select(*orders.CURRENT_ORDER_COLUMNS)
 
 
 def price_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,9 +57,9 @@ def flatten_details(spark: SparkSession, folder: str) -> DataFrame:
     return orders.flatten_details(nest_line_items(spark, folder))
 
 
-def assemble_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def assemble_transactions(spark: SparkSession, folder: str, also: tuple[str, ...] = ()) -> DataFrame:
     customers = cust.current_customers(read_table(spark, folder, "customer_profiles"))
-    return orders.assemble_transactions(_current(spark, folder), customers, _priced(spark, folder))
+    return orders.assemble_transactions(_current(spark, folder), customers, _priced(spark, folder), also)
 
 
 def deplete_stock(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ SELECT * FROM t WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND
 _ITEM = "^(.*) \\(ID: ([0-9]+)\\), Quantity: ([0-9]+), Total: (-?[0-9]+(\\.[0-9]{1,2})?)$"
 
 PARSE_TRANSACTION_DETAILS_SQL = f"""
-WITH r AS (SELECT DISTINCT source_file, transaction_id, transaction_details FROM transaction_exports
+WITH r AS (SELECT source_file, transaction_id, transaction_details FROM (SELECT DISTINCT * FROM transaction_exports)
            WHERE transaction_details IS NOT NULL AND transaction_details <> ''),
      i AS (SELECT source_file, transaction_id, CAST(generate_subscripts(string_split(transaction_details, '; '), 1) AS INTEGER) AS item_no,
                   unnest(string_split(transaction_details, '; ')) AS t FROM r),

@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.delimited import csv_field
 from quayside.functions.text import join_tags, money_text
 from quayside.operators.orders import details_text
 from quayside.operators.staging import ORDER_COLUMNS, POST_COLUMNS, POST_KEYS
+from quayside.session import materialize
 
 HOUR_FORMAT = "yyyy-MM-dd_HH"
 MAX_POSTS_PER_JSON_FILE = 1000
+MAX_ORDERS_PER_CSV_FILE = 10_000
 
-_CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+_CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
               "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 _CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -48,9 +51,29 @@ def _read_back(spark: SparkSession, out_dir: str, header: list[str], names: list
     return df.select("hour", *[F.nullif(F.col(f"`{h}`"), F.lit("")).alias(n) for h, n in zip(header, names)])
 
 
-def transactions_csv_rows(assembled: DataFrame, created: DataFrame) -> DataFrame:
-    """The 13 export columns as text (money in float style, items flattened) plus the hour folder."""
-    rows = assembled.join(created.select("transaction_id", "created_at"), "transaction_id")
+def _hourly_files(lines: DataFrame, limit: int, start: str, between: str, end: str) -> DataFrame:
+    """One row per output file: an ``hour`` and the text of at most ``limit`` of its ``line`` values.
+
+    Lines of an hour are spread by hash over ceil(n / limit) buckets, numbered
+    inside each (small) bucket and cut into chunks of ``limit``; no hour is
+    ever sorted or collected whole.
+    """
+    lines = materialize(lines)
+    per_hour = lines.groupBy("hour").agg(F.count(F.lit(1)).alias("_n"))
+    keyed = lines.join(per_hour, "hour").withColumn("_bucket", F.pmod(F.xxhash64("line"), F.ceil(F.col("_n") / limit)))
+    number = F.row_number().over(Window.partitionBy("hour", "_bucket").orderBy("line"))
+    files = keyed.withColumn("_chunk", F.floor((number - 1) / limit)).groupBy("hour", "_bucket", "_chunk").agg(F.collect_list("line").alias("_lines"))
+    return files.select(F.concat(F.lit(start), F.array_join("_lines", between), F.lit(end)).alias("value"), "hour")
+
+
+def _write_files(files: DataFrame, out_dir: str, line_sep: str) -> None:
+    """Write each row as a file in the folder of its hour, replacing only the hours given."""
+    files.repartition("hour").sortWithinPartitions("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .option("maxRecordsPerFile", 1).option("lineSep", line_sep).partitionBy("hour").text(out_dir)
+
+
+def transactions_csv_rows(assembled: DataFrame) -> DataFrame:
+    """The 13 export columns as text (money in float style, items flattened) plus the hour of ``created_at``."""
     text = {
         "transaction_id": F.col("transaction_id").cast("string"),
         "customer_id": F.col("customer_id").cast("string"),
@@ -59,13 +82,17 @@ def transactions_csv_rows(assembled: DataFrame, created: DataFrame) -> DataFrame
         "discount": money_text(F.col("discount")),
         "transaction_details": details_text(F.col("transaction_details")),
     }
-    return rows.select(F.date_format("created_at", HOUR_FORMAT).alias("hour"),
-                       *[text.get(c, F.col(c)).alias(c) for c in ORDER_COLUMNS])
+    return assembled.select(F.date_format("created_at", HOUR_FORMAT).alias("hour"),
+                            *[text.get(c, F.col(c)).alias(c) for c in ORDER_COLUMNS])
+
 
+def export_transactions_csv(spark: SparkSession, rows: DataFrame, out_dir: str, limit: int = MAX_ORDERS_PER_CSV_FILE) -> DataFrame:
+    """Write orders as CRLF CSV files under one folder per hour; return the files read back as text.
 
-def export_transactions_csv(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write orders as CRLF CSV under one folder per hour; return the files read back as text."""
-    _hourly_overwrite(rows.select(*ORDER_COLUMNS, "hour")).options(**_CSV_WRITE, lineSep="\r\n").csv(out_dir)
+    A field is quoted only if it must be, and its own line breaks stay as they are.
+    """
+    line = F.concat_ws(",", *[csv_field(F.coalesce(F.col(c), F.lit(""))) for c in ORDER_COLUMNS])
+    _write_files(_hourly_files(rows.select("hour", line.alias("line")), limit, ",".join(ORDER_COLUMNS) + "\r\n", "\r\n", ""), out_dir, "\r\n")
     return _read_back(spark, out_dir, ORDER_COLUMNS, ORDER_COLUMNS, "\r\n")
 
 
@@ -87,30 +114,12 @@ def export_posts_txt(spark: SparkSession, posts: DataFrame, out_dir: str) -> Dat
     return _read_back(spark, out_dir, POST_KEYS, POST_COLUMNS, "\n")
 
 
-def _json_files(posts: DataFrame, limit: int) -> DataFrame:
-    """One row per output file: an hour and an indented JSON array of at most ``limit`` posts.
-
-    Posts of an hour are spread by hash over ceil(n / limit) buckets, numbered
-    inside each (small) bucket and cut into chunks of ``limit``; no hour is
-    ever sorted or collected whole.
-    """
-    obj = F.struct(*[F.col({"timestamp": "posted_at"}.get(c, c)).alias(k) for k, c in zip(POST_KEYS, POST_COLUMNS)])
-    keyed = posts.select(F.date_format("ingested_at", HOUR_FORMAT).alias("hour"), obj.alias("obj"))
-    per_hour = keyed.groupBy("hour").agg(F.count(F.lit(1)).alias("_n"))
-    keyed = keyed.join(per_hour, "hour").withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.to_json("obj")), F.ceil(F.col("_n") / limit)))
-    rn = F.row_number().over(Window.partitionBy("hour", "_bucket").orderBy(F.to_json("obj")))
-    chunked = keyed.withColumn("_chunk", F.floor((rn - 1) / limit))
-    files = chunked.groupBy("hour", "_bucket", "_chunk").agg(F.collect_list(
-        F.to_json("obj", {"ignoreNullFields": "false"})).alias("_objs"))
-    text = F.concat(F.lit("[\n    "), F.array_join("_objs", ",\n    "), F.lit("\n]"))
-    return files.select(text.alias("value"), "hour")
-
-
 def export_posts_json(spark: SparkSession, posts: DataFrame, out_dir: str,
                       limit: int = MAX_POSTS_PER_JSON_FILE) -> DataFrame:
     """Write posts as JSON array files (at most ``limit`` posts each) per hour; return them read back."""
-    _hourly_overwrite(_json_files(posts, limit)).option("maxRecordsPerFile", 1).text(out_dir)
+    obj = F.struct(*[F.col({"timestamp": "posted_at"}.get(c, c)).alias(k) for k, c in zip(POST_KEYS, POST_COLUMNS)])
+    lines = posts.select(F.date_format("ingested_at", HOUR_FORMAT).alias("hour"), F.to_json(obj, {"ignoreNullFields": "false"}).alias("line"))
+    _write_files(_hourly_files(lines, limit, "[\n    ", ",\n    ", "\n]"), out_dir, "\n")
     schema = ", ".join(f"`{k}` {t}" for k, t in zip(
         POST_KEYS, ["string"] * 6 + ["bigint"] * 3 + ["array<string>"])) + ", hour string"
     back = spark.read.schema(schema).option("multiLine", "true").json(out_dir)

@@ -8,6 +8,7 @@ Readers see every batch as one table, which is the staged feed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,3 +20,13 @@ def write_batch(df: DataFrame, table_path: str, batch_id: str) -> None:
 def read_staged(spark: SparkSession, table_path: str) -> DataFrame:
     """Every batch of a staged table as one DataFrame; a missing table raises."""
     return spark.read.parquet(table_path).drop("batch")
+
+
+def read_if_exists(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """A Parquet folder with its batch column, or None if there is no such folder; other errors are raised."""
+    try:
+        return spark.read.parquet(table_path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quayside.operators.orders import CURRENT_ORDER_COLUMNS, reduce_to_latest
-from quayside.session import materialize
 from quayside.sinks import upsert
-from quayside.sinks.staged import write_batch
+from quayside.sinks.staged import read_if_exists, write_batch
 from quayside.streaming.common import batch_key, run_available_now
 
 PURCHASES_SCHEMA = ("transaction_id bigint, customer_id bigint, transaction_status string, payment_method string, "
@@ -18,35 +16,41 @@ PURCHASES_SCHEMA = ("transaction_id bigint, customer_id bigint, transaction_stat
 MONEY = "decimal(18,2)"
 
 
-def order_status_upsert(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Merge every micro-batch of changes into the current-orders table (latest change wins)."""
-    table = f"{root}/current_orders"
+COMPACT_EVERY = 50
+
 
+def _merge_batches(table: upsert.KeyedTable, changes=lambda batch: batch):
+    """A batch handler that merges each micro-batch into a keyed table and compacts it now and then."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_latest(batch.sparkSession, table, batch, "transaction_id", reduce_to_latest)
-    run_available_now(stream, handle, f"{root}/checkpoint")
-    return upsert.read_current(spark, table).select(*CURRENT_ORDER_COLUMNS)
+        table.merge(changes(batch), batch_key(batch.sparkSession, batch_id))
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            table.compact()
+    return handle
+
+
+def order_status_upsert(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Merge every micro-batch of changes into the current-orders table (latest change wins)."""
+    table = upsert.KeyedTable(spark, f"{root}/current_orders", reduce_to_latest)
+    run_available_now(stream, _merge_batches(table), f"{root}/checkpoint")
+    return table.read().select(*CURRENT_ORDER_COLUMNS)
 
 
 def revenue_hourly(spark: SparkSession, stream: DataFrame, totals: DataFrame, root: str) -> DataFrame:
     """Revenue per hour of completion; a late row with an earlier completion time moves its order.
 
-    Completion times are kept per order (earliest 'Completed' change) by an
-    idempotent upsert; the hourly figures are then read from that table.
+    Completion times are kept per order (earliest 'Completed' change) in a
+    keyed table; the hourly figures are then read from that table.
     """
-    table = f"{root}/completions"
-
     def earliest(df: DataFrame) -> DataFrame:
         return df.groupBy("transaction_id").agg(F.min("completed_at").alias("completed_at"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        done = batch.where(F.col("transaction_status") == "Completed").select(
-            "transaction_id", F.col("updated_at").alias("completed_at"))
-        upsert.merge_latest(batch.sparkSession, table, earliest(done), "transaction_id", earliest)
-    run_available_now(stream, handle, f"{root}/checkpoint")
-    try:
-        done = upsert.read_current(spark, table)
-    except AnalysisException:
+    def completions(batch: DataFrame) -> DataFrame:
+        return batch.where(F.col("transaction_status") == "Completed").select("transaction_id", F.col("updated_at").alias("completed_at"))
+
+    table = upsert.KeyedTable(spark, f"{root}/completions", earliest)
+    run_available_now(stream, _merge_batches(table, completions), f"{root}/checkpoint")
+    done = table.read()
+    if done is None:
         done = spark.createDataFrame([], "transaction_id bigint, completed_at timestamp_ntz")
     joined = done.join(totals.select("transaction_id", "total_amount"), "transaction_id", "left")
     return joined.groupBy(F.date_trunc("hour", "completed_at").cast("timestamp_ntz").alias("hour_start")).agg(
@@ -57,32 +61,22 @@ def revenue_hourly(spark: SparkSession, stream: DataFrame, totals: DataFrame, ro
 def stock_levels(spark: SparkSession, stream: DataFrame, lines: DataFrame, products: DataFrame, root: str) -> DataFrame:
     """Stock per product reduced by each order once, when its first change arrives.
 
-    Each batch records the orders it saw first (``seen``) and the units those
-    orders take per product (``taken``), both as replay-safe batch folders.
-    The per-product state is the sum of all ``taken`` folders.
+    The stream remembers which orders it has seen.  Each batch writes the units
+    that its new orders take, in a folder of its own; their sum is the state.
     """
-    seen_dir, taken_dir = f"{root}/seen", f"{root}/taken"
-    distinct_lines = lines.select("transaction_id", "line_no", "product_id", "quantity").distinct()
+    taken_dir = f"{root}/taken"
+    wanted = lines.select("transaction_id", "line_no", "product_id", "quantity")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        arriving = batch.select("transaction_id").distinct()
-        try:
-            before = session.read.parquet(seen_dir).where(F.col("batch_no") < batch_id).select("transaction_id")
-            arriving = arriving.join(before, "transaction_id", "left_anti")
-        except AnalysisException:
-            pass
-        arriving = materialize(arriving.withColumn("batch_no", F.lit(batch_id).cast("bigint")))
-        taken = distinct_lines.join(arriving, "transaction_id").groupBy("product_id").agg(
+        taken = wanted.join(batch, "transaction_id", "left_semi").distinct().groupBy("product_id").agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
-        key = batch_key(session, batch_id)
-        write_batch(taken, taken_dir, key)
-        write_batch(arriving, seen_dir, key)
-    run_available_now(stream, handle, f"{root}/checkpoint")
-    try:
-        taken = spark.read.parquet(taken_dir).groupBy("product_id").agg(F.sum("units").alias("units_ordered"))
-    except AnalysisException:
-        taken = spark.createDataFrame([], "product_id bigint, units_ordered bigint")
+        write_batch(taken, taken_dir, batch_key(batch.sparkSession, batch_id))
+
+    run_available_now(stream.select("transaction_id").dropDuplicates(), handle, f"{root}/checkpoint")
+    taken = read_if_exists(spark, taken_dir)
+    if taken is None:
+        taken = spark.createDataFrame([], "product_id bigint, units bigint")
+    taken = taken.groupBy("product_id").agg(F.sum("units").alias("units_ordered"))
     return products.select("product_id", "available_stock").join(taken, "product_id", "left").select(
         "product_id", "available_stock", F.coalesce("units_ordered", F.lit(0)).cast("bigint").alias("units_ordered"),
         F.greatest(F.lit(0), F.col("available_stock") - F.coalesce("units_ordered", F.lit(0))).cast("bigint").alias("stock_left"))
