@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import materialize, shared_dir
+from quayside.session import materialize, materialize_packed, shared_dir
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     shared_dir(vertices.sparkSession)
     high, low = F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
-    links = materialize(edges.select(high, low).where(F.col("high") != F.col("low")).distinct())
+    links = materialize_packed(edges.select(high, low).where(F.col("high") != F.col("low")).distinct())
     before = None
     while True:
         state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
@@ -38,7 +38,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select(F.col("near").alias("high"), F.least("at", "least").alias("low")).distinct()
         least = raised.groupBy("high").agg(F.min("low").alias("least"))
         lowered = raised.join(least, "high").where(F.col("low") != F.col("least")).select(F.col("low").alias("high"), F.col("least").alias("low"))
-        links = materialize(lowered.unionByName(least.withColumnRenamed("least", "low")).distinct())
+        links = materialize_packed(lowered.unionByName(least.withColumnRenamed("least", "low")).distinct())
     return vertices.select("v").distinct().join(links.withColumnRenamed("high", "v"), "v", "left") \
         .select("v", F.coalesce("low", "v").alias("label"))
 

@@ -63,6 +63,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_packed(df: DataFrame, rows_per_task: int = 10_000) -> DataFrame:
+    """Like :func:`materialize`, in no more partitions than the rows need.
+
+    For steps of an iteration, whose tables shrink: otherwise each further
+    shuffle of a few rows costs as many tasks and files as one of many.
+    """
+    done = materialize(df)
+    return done.coalesce(1 + done.count() // rows_per_task)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
