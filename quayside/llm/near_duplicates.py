@@ -29,13 +29,13 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from quayside.llm.columns import free_names
 from quayside.llm.words import LOWER, mixed, sequence_hashes, split_words, text_slices
 from quayside.operators.graphs import connected_components
-from quayside.session import materialize
+from quayside.session import materialize_packed
 
 SIGNATURE = 64
 TREES = 12
 SMALL_NODE = 24
 # How many minwise shingles the members of a node have in common, level by level.
-DEPTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
+DEPTHS = (1, 2, 3, 4, 8, 16, 32, 64)
 SAMPLES, CORES = 16, 8
 # Differing bits of 128 in two sketches: sets of similarity 0.8 differ in 13 on average and hardly ever in over 36.
 FARTHEST = 36
@@ -130,7 +130,7 @@ def proposed_links(sets: DataFrame, percent: int) -> DataFrame:
     rows, links = branch(roots, 0, DEPTHS[0]), []
     for depth, below in zip(DEPTHS, (*DEPTHS[1:], None)):
         nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("node", "set.key"), "set")).alias("centre"))
-        members = materialize(rows.join(nodes.where("size > 1").select("node", "size", F.col("centre.set").alias("centre")), "node"))
+        members = materialize_packed(rows.join(nodes.where("size > 1").select("node", "size", F.col("centre.set").alias("centre")), "node"))
         small = members.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.collect_list("set").alias("sets"))
         pairs = F.flatten(F.transform("sets", lambda a: F.transform(
             F.filter("sets", lambda b: (a["key"] < b["key"]) & _alike(a, b, percent)), lambda b: _link(a, b))))
@@ -202,25 +202,25 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     their own id.  Equal texts are one set from the start.
     """
     rows = docs.select(F.col(doc_id).alias("id"), row_key(doc_id, text).alias("key"), F.col(text).alias("text"))
-    profiles = materialize(rows.select("id", "key", _profiles(shingle)("text").alias("_p")).select("id", "key", "_p.*"))
+    profiles = materialize_packed(rows.select("id", "key", _profiles(shingle)("text").alias("_p")).select("id", "key", "_p.*"))
     filled = profiles.where("n > 0")
-    sets = materialize(filled.groupBy("digest").agg(F.min(F.struct("id", "key", "n", "sketch1", "sketch2", "signature")).alias("set"))
+    sets = materialize_packed(filled.groupBy("digest").agg(F.min(F.struct("id", "key", "n", "sketch1", "sketch2", "signature")).alias("set"))
                        .select("digest", "set.*"))
-    links = materialize(proposed_links(sets.drop("id", "digest"), percent))
+    links = materialize_packed(proposed_links(sets.drop("id", "digest"), percent))
     ends = links.select(F.col("src").alias("key")).unionByName(links.select(F.col("dst").alias("key"))).distinct()
-    full = materialize(rows.select("key", "text").join(ends, "key", "left_semi").dropDuplicates(["key"])
+    full = materialize_packed(rows.select("key", "text").join(ends, "key", "left_semi").dropDuplicates(["key"])
                        .select("key", _full_sets(shingle)("text").alias("shingles")))
 
     vertices = ends.withColumnRenamed("key", "v")
     closest = _both_ways(links).groupBy("src").agg(F.min(F.struct("distance", "dst")).alias("best")) \
         .select(F.least("src", "best.dst").alias("src"), F.greatest("src", "best.dst").alias("dst")).distinct()
-    sure = materialize(_confirmed(closest, full, percent))
-    labels = materialize(connected_components(vertices, sure))
-    more = materialize(_confirmed(_open(links, labels).select("src", "dst"), full, percent))
+    sure = materialize_packed(_confirmed(closest, full, percent))
+    labels = materialize_packed(connected_components(vertices, sure))
+    more = materialize_packed(_confirmed(_open(links, labels).select("src", "dst"), full, percent))
     if not more.isEmpty():
         sure = sure.unionByName(more)
-        labels = materialize(connected_components(vertices, sure))
-    last = materialize(_confirmed(_links_to_cores(_open(links, labels), labels, sets, full, percent), full, percent))
+        labels = materialize_packed(connected_components(vertices, sure))
+    last = materialize_packed(_confirmed(_links_to_cores(_open(links, labels), labels, sets, full, percent), full, percent))
     if not last.isEmpty():
         labels = connected_components(vertices, sure.unionByName(last))
 
