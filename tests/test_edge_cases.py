@@ -152,3 +152,60 @@ def test_history_merge_equals_rebuild(spark, odd_dir):
     merged = customers.merge_history(customers.customer_history(old), new.unionByName(resent))
     rebuilt = customers.customer_history(profiles)
     assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
+
+
+def test_components_of_a_long_chain(spark):
+    from quayside.operators import graphs
+    n = 3000
+    edges = spark.range(n - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    labels = graphs.connected_components(spark.range(n).withColumnRenamed("id", "v"), edges)
+    assert [tuple(r) for r in labels.groupBy("label").count().collect()] == [(0, n)]
+
+
+def test_few_orders_have_no_frequent_sets(spark):
+    from quayside.operators import mining
+    baskets = spark.createDataFrame([(k, [1, 2]) for k in range(5)], "transaction_id bigint, items array<bigint>")
+    assert mining.frequent_itemsets(baskets, 20).count() == 0 and mining.association_rules(baskets, 20).count() == 0
+    assert [tuple(r) for r in mining.pair_cooccurrence(baskets, 5).collect()] == [(1, 2, 5, 1.0, 1.0)]
+
+
+def test_csv_export_quotes_only_what_it_must_and_keeps_line_breaks(spark, tmp_path):
+    row = {"hour": "2026-01-05_10", **{c: f"{c}" for c in exports.ORDER_COLUMNS}}
+    row |= {"customer_name": 'A "B"', "address": "1\n2", "email": None, "transaction_details": "", "phone": " 01 "}
+    frame = spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row))
+    back = exports.export_transactions_csv(spark, frame, str(tmp_path / "out")).first()
+    assert (back.customer_name, back.address, back.email, back.transaction_details, back.phone) == ('A "B"', "1\n2", None, None, " 01 ")
+    (file,) = (tmp_path / "out/hour=2026-01-05_10").glob("part-*")
+    line = ",".join({**row, "customer_name": '"A ""B"""', "address": '"1\n2"', "email": ""}[c] for c in exports.ORDER_COLUMNS)
+    assert file.read_bytes().decode() == ",".join(exports.ORDER_COLUMNS) + "\r\n" + line + "\r\n"
+
+
+def test_items_with_line_breaks_in_their_name_are_parsed(spark):
+    from quayside.operators.exports_check import parse_transaction_details
+    rows = [("f", "1", "a\nb (ID: 3), Quantity: 2, Total: 4.50", x) for x in ("one", "two", "two")]
+    found = parse_transaction_details(spark.createDataFrame(rows, "source_file string, transaction_id string, transaction_details string, email string"))
+    assert [(r.product_name, r.product_id, r.parsed) for r in found.collect()] == [("a\nb", 3, True)] * 2
+
+
+def test_tokens_follow_values_and_the_secret(spark):
+    import hashlib
+    import hmac
+    from quayside.operators.privacy import pseudonymised
+    # Invented people.
+    rows = [("Ann Lee", "a@example.org", "04 50 11 22 33", None), (" ann lee", "A@example.org ", "+33 4 50 11 22 33", "x")]
+    frame = spark.createDataFrame(rows, "customer_name string, email string, phone string, address string")
+    one, two = pseudonymised(frame, "s").collect()
+    assert one[:3] == two[:3] and one.address is None
+    assert one.customer_name == hmac.new(b"s", b"customer_name:ann lee", hashlib.sha256).hexdigest()
+    assert pseudonymised(frame, "t").first().email != one.email
+
+
+def test_demand_forecast_is_no_worse_than_the_plain_mean(spark, sf_dir):
+    from quayside.plans import mart
+    found = mart.forecast_weekly_demand(spark, sf_dir)
+    plain = spark.read.parquet(f"{sf_dir}/purchase_lines.parquet").distinct().join(
+        spark.read.parquet(f"{sf_dir}/purchases.parquet").where("created_at < '2026-06-06' and created_at >= timestamp_ntz'2026-06-06' - interval 152 days")
+        .select("transaction_id").distinct(), "transaction_id").groupBy("product_id").agg((F.sum("quantity") * 7 / 152).alias("plain"))
+    errors = found.join(plain, "product_id", "left").agg(F.sum(F.abs(F.col("forecast") - F.col("units"))),
+                                                         F.sum(F.abs(F.coalesce("plain", F.lit(0)) - F.col("units")))).first()
+    assert errors[0] <= 1.05 * errors[1]

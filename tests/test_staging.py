@@ -145,3 +145,43 @@ def test_landing_folder_pass_moves_only_staged_files(spark):
     again = {r.feed: r.asDict() for r in ingest.stage_landing_folder(spark, landing, root, history).collect()}
     assert again == first
     shutil.rmtree(base)
+
+
+def test_a_reused_name_is_staged_again_and_both_files_are_kept(spark, tmp_path):
+    landing, root, history = (str(tmp_path / part) for part in ("landing", "out", "history"))
+    os.makedirs(f"{landing}/json")
+    second = GOOD_JSON.replace("[", "[ ", 1)
+    for body in (GOOD_JSON, second):
+        with open(f"{landing}/json/a.json", "w", encoding="utf-8") as out:
+            out.write(body)
+        ingest.stage_landing_folder(spark, landing, root, history, ["json"])
+        ingest.stage_landing_folder(spark, landing, root, history, ["json"])
+    kept = []
+    for name in os.listdir(history):
+        if not name.startswith("."):
+            with open(f"{history}/{name}", encoding="utf-8") as file:
+                kept.append(file.read())
+    assert sorted(kept) == sorted([GOOD_JSON, second])
+    assert spark.read.parquet(f"{root}/staged/json").count() == 4
+
+
+def test_keyed_table_survives_stops_and_compaction(spark, tmp_path):
+    from quayside.sinks.staged import write_batch
+    from quayside.sinks.upsert import KeyedTable
+
+    def latest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+    table = KeyedTable(spark, str(tmp_path / "t"), latest)
+    assert table.read() is None
+    batches = {"0": [(1, 1), (2, 5)], "1": [(1, 3), (3, 1)], "2": [(2, 4)]}
+    for name, rows in batches.items():
+        table.merge(spark.createDataFrame(rows, "k int, v int"), name)
+    table.merge(spark.createDataFrame(batches["1"], "k int, v int"), "1")
+    want = {1: 3, 2: 5, 3: 1}
+    # A stop after the new generation was written but before it was listed leaves the old one in force.
+    write_batch(spark.createDataFrame([(9, 9)], "k int, v int"), f"{tmp_path}/t/generation=1", "base")
+    assert dict(table.read().collect()) == want
+    table.compact()
+    assert dict(table.read().collect()) == want
+    table.merge(spark.createDataFrame([(3, 8)], "k int, v int"), "3")
+    assert dict(table.read().collect()) == want | {3: 8}
