@@ -153,13 +153,6 @@ def validate_landed_files(deliveries: DataFrame) -> DataFrame:
     return out
 
 
-def archive_plan(report: DataFrame, history_dir: str) -> DataFrame:
-    """Where each accepted delivery moves once its rows are staged: one flat shared history folder."""
-    accepted = report.where(F.col("status") == "accepted")
-    return accepted.select("file_id", "file_path",
-                           F.concat(F.lit(history_dir.rstrip("/") + "/"), file_name(F.col("file_path"))).alias("history_path"))
-
-
 def history_paths(reports: DataFrame, history_dir: str) -> DataFrame:
     """Where each accepted delivery of the staging reports lies, or will lie, in the history folder.
 

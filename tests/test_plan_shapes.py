@@ -33,3 +33,9 @@ def test_totals_join_reuses_the_order_partitioning(spark, sf_dir):
     plan = plan_text(orders.order_totals(spark, sf_dir))
     # One exchange per input reduction (orders, lines) plus the line rollup; the join adds none.
     assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_exported_orders_read_the_change_log_once(spark, sf_dir):
+    from quayside.plans import exports
+    plan = plan_text(exports._order_rows(spark, sf_dir))
+    assert plan.count("purchases.parquet") == 1

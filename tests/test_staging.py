@@ -106,9 +106,9 @@ def test_ingest_is_incremental_and_restartable(spark):
     shutil.rmtree(base)
 
 
-def test_archive_plan_lists_only_accepted(spark):
+def test_history_paths_list_only_accepted(spark):
     report = staging.delivery_report(staging.parse_feed(deliveries(spark, JSON_CASES, "json"), "json"))
-    plan = staging.archive_plan(report, "/landing/history").collect()
+    plan = staging.history_paths(report.withColumn("batch", F.lit("0")), "/landing/history").collect()
     assert sorted(r.file_id for r in plan) == [1, 8]
     assert all(r.history_path == "/landing/history/" + r.file_path.rsplit("/", 1)[1] for r in plan)
     assert report.where(F.col("status") == "accepted").count() == 2
