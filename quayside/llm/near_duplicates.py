@@ -6,8 +6,9 @@ hash; two sets agree in each with a probability equal to their similarity.
 
 Each of several independent trees starts with all distinct sets and branches by
 one such minwise shingle after another.  A small node is compared exhaustively.
-In a larger node every member is compared with one random member, and the node
-branches on, unless all resemble that member: then it is a family of copies.
+In a larger node every member is compared with the one that comes first in a
+random order of all sets, and the node branches on, unless all resemble that
+member: then it is a family of copies.
 Similar sets stay together for some levels in most trees, so ``TREES`` sets the
 recall; work grows with the number of sets, never with pairs in a family.
 
@@ -129,7 +130,7 @@ def proposed_links(sets: DataFrame, percent: int) -> DataFrame:
     roots = sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).withColumn("node", F.col("tree").cast("long"))
     rows, links = branch(roots, 0, DEPTHS[0]), []
     for depth, below in zip(DEPTHS, (*DEPTHS[1:], None)):
-        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("node", "set.key"), "set")).alias("centre"))
+        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("set.key", F.lit(4)), "set")).alias("centre"))
         members = materialize_packed(rows.join(nodes.where("size > 1").select("node", "size", F.col("centre.set").alias("centre")), "node"))
         small = members.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.collect_list("set").alias("sets"))
         pairs = F.flatten(F.transform("sets", lambda a: F.transform(
