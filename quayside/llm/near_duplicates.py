@@ -39,7 +39,7 @@ SMALL_NODE = 24
 DEPTHS = (1, 2, 3, 4, 8, 16, 32, 64)
 SAMPLES, CORES = 16, 8
 # Differing bits of 128 in two sketches: sets of similarity 0.8 differ in 13 on average and hardly ever in over 36.
-FARTHEST = 36
+FARTHEST, CLOSE = 36, 10
 _FACTORS = np.random.default_rng(21).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -140,7 +140,9 @@ def proposed_links(sets: DataFrame, percent: int) -> DataFrame:
         links.append(small.select(F.explode(pairs).alias("link")).unionByName(
             stars.select(_link(F.col("set"), F.col("centre")).alias("link"))).select("link.*"))
         mixed_nodes = large.groupBy("node").agg(F.bool_or(~_alike(F.col("set"), F.col("centre"), percent)).alias("mixed")).where("mixed")
-        going = large.join(mixed_nodes.select("node"), "node", "left_semi").select("tree", "node", F.col("set.key").alias("key"))
+        # What is close to the centre can't be similar to what is far from it, so it needs no further branching.
+        apart = large.where(_distance(F.col("set"), F.col("centre")) > CLOSE)
+        going = apart.join(mixed_nodes.select("node"), "node", "left_semi").select("tree", "node", F.col("set.key").alias("key"))
         if below is None or going.isEmpty():
             break
         rows = branch(going.join(sets, "key"), depth, below)
