@@ -6,17 +6,13 @@ hash; two sets agree in each with a probability equal to their similarity.
 
 Each of several independent trees starts with all distinct sets and branches by
 one such minwise shingle after another.  A small node is compared exhaustively.
-In a larger node every member is compared with the one that comes first in a
-random order of all sets, and the node branches on, unless all resemble that
-member: then it is a family of copies.
-Similar sets stay together for some levels in most trees, so ``TREES`` sets the
-recall; work grows with the number of sets, never with pairs in a family.
-
-What the trees propose is confirmed on the full sets.  Groups are what links
-connect, so the closest link of each set is confirmed first, and others only
-where they could still join two groups.  A copy with many changes may resemble
-only the least changed members of its family; sets that a family's random
-members turned down are therefore compared with its most central ones.
+A larger one is dealt at random into blocks of that size, which are compared
+exhaustively, too, and all its members branch on.  So a copy with many changes
+meets many members of its family before their paths part, and work grows with
+the number of sets, never with pairs in a family.
+
+Comparing has two steps.  Sketches tell which members of a block can be similar
+at all; the full sets of these are then compared with each other.
 """
 
 from __future__ import annotations
@@ -34,12 +30,12 @@ from quayside.session import materialize_packed
 
 SIGNATURE = 64
 TREES = 12
-SMALL_NODE = 24
+# Most sets, and about the most shingles of them together, that are compared with each other at a time.
+BLOCK, BLOCK_SHINGLES = 1000, 4_000_000
 # How many minwise shingles the members of a node have in common, level by level.
-DEPTHS = (1, 2, 3, 4, 8, 16, 32, 64)
-SAMPLES, CORES = 16, 8
+DEPTHS = (1, 2, 4, 8, 16, 32, 64)
 # Differing bits of 128 in two sketches: sets of similarity 0.8 differ in 13 on average and hardly ever in over 36.
-FARTHEST, CLOSE = 36, 10
+FARTHEST = 36
 _FACTORS = np.random.default_rng(21).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -103,22 +99,89 @@ def _full_sets(size: int):
     return F.arrow_udf(sets_of, ArrayType(IntegerType())).asNondeterministic()
 
 
-def _distance(a: Column, b: Column) -> Column:
-    """Differing bits of the sketches in two structs."""
-    return F.bit_count(a["sketch1"].bitwiseXOR(b["sketch1"])) + F.bit_count(a["sketch2"].bitwiseXOR(b["sketch2"]))
-
-
-def _alike(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sets can reach the similarity, by their sizes and sketches."""
-    return (100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])) & (_distance(a, b) <= FARTHEST)
-
-
-def _link(a: Column, b: Column) -> Column:
-    return F.struct(F.least(a["key"], b["key"]).alias("src"), F.greatest(a["key"], b["key"]).alias("dst"), _distance(a, b).alias("distance"))
-
-
-def proposed_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets (``key``, ``n``, sketches, ``signature``) that are probably similar: ``src``, ``dst``, ``distance``."""
+def _connected(near: np.ndarray) -> list[np.ndarray]:
+    """The members of each group of two or more that a symmetric table of links connects, in order."""
+    left, groups = near.any(axis=1), []
+    for first in np.flatnonzero(left):
+        if left[first]:
+            group, latest = np.zeros(len(near), bool), np.array([first])
+            group[first] = True
+            while len(latest):
+                reached = near[latest].any(axis=0) & ~group
+                group |= reached
+                latest = np.flatnonzero(reached)
+            left &= ~group
+            groups.append(np.flatnonzero(group))
+    return groups
+
+
+def _candidates(percent: int):
+    """Keys of the members of each block that can be similar by their sizes and sketches, one list for each connected group."""
+    def candidates(blocks: pa.Array) -> pa.Array:
+        key, n, *sketches = (column.to_numpy(zero_copy_only=False) for column in blocks.flatten().flatten())
+        bounds = np.concatenate([[0], np.cumsum(blocks.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+        found, sizes, per_block = [key[:0]], [], []
+        for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            order = first + np.argsort(key[first:last])
+            counts = n[order]
+            near = 100 * np.minimum(counts[:, None], counts) >= percent * np.maximum(counts[:, None], counts)
+            near &= sum(np.bitwise_count((bits[order][:, None] ^ bits[order]).view(np.uint64)) for bits in sketches) <= FARTHEST
+            np.fill_diagonal(near, False)
+            groups = _connected(near)
+            found += [key[order[group]] for group in groups]
+            sizes += map(len, groups)
+            per_block.append(len(groups))
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(found), pa.int64()))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *per_block]), pa.int32()), lists)
+
+    return F.arrow_udf(candidates, ArrayType(ArrayType(LongType()))).asNondeterministic()
+
+
+def similar_sets(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
+    """A table that marks pairs of sets with at least ``percent`` per cent of their joint elements in common."""
+    sizes = np.array([len(one) for one in sets])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    new = np.concatenate([[True], values[1:] != values[:-1]])
+    often = ~(new & np.append(new[1:], True))
+    column, owner = np.cumsum(new[often]) - 1, owner[often]
+    shared = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, columns):
+        low, high = np.searchsorted(column, [first, first + columns])
+        has = np.zeros((len(sets), min(columns, int(column[-1]) + 1 - first)), np.float32)
+        has[owner[low:high], column[low:high] - first] = 1
+        shared += has @ has.T
+    similar = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    np.fill_diagonal(similar, False)
+    return similar
+
+
+_LINKS = ArrayType(StructType([StructField("src", LongType()), StructField("dst", LongType())]))
+
+
+def _links(percent: int):
+    """Links from the first member of each group of similar sets to its other members."""
+    def links(groups: pa.Array) -> pa.Array:
+        keys, shingles = groups.flatten().flatten()
+        keys, values = keys.to_numpy(zero_copy_only=False), shingles.flatten().to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+        bounds = np.concatenate([[0], np.cumsum(groups.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+        src, dst, sizes = [keys[:0]], [keys[:0]], []
+        for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            sets = [values[ends[k]:ends[k + 1]] for k in range(first, last)]
+            joined = [keys[first + group] for group in _connected(similar_sets(sets, percent))]
+            src += [np.repeat(group[:1], len(group) - 1) for group in joined]
+            dst += [group[1:] for group in joined]
+            sizes.append(sum(len(group) - 1 for group in joined))
+        pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(src), pa.int64()), pa.array(np.concatenate(dst), pa.int64())], ["src", "dst"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pairs)
+
+    return F.arrow_udf(links, _LINKS).asNondeterministic()
+
+
+def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Groups of sets (``key``, ``n``, sketches, ``signature``) to compare with each other: ``keys``."""
     member = F.struct("key", "n", "sketch1", "sketch2")
 
     def branch(rows: DataFrame, above: int, depth: int) -> DataFrame:
@@ -128,72 +191,23 @@ def proposed_links(sets: DataFrame, percent: int) -> DataFrame:
         return rows.select("tree", F.xxhash64("node", *named).alias("node"), member.alias("set"))
 
     roots = sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).withColumn("node", F.col("tree").cast("long"))
-    rows, links = branch(roots, 0, DEPTHS[0]), []
+    rows, found = branch(roots, 0, DEPTHS[0]), []
+    # Blocks of few sets are compared however long these are.
+    parts = F.ceil(F.greatest(F.col("size") / BLOCK, F.least(F.col("shingles") / BLOCK_SHINGLES, F.col("size") / 12)))
     for depth, below in zip(DEPTHS, (*DEPTHS[1:], None)):
-        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("set.key", F.lit(4)), "set")).alias("centre"))
-        members = materialize_packed(rows.join(nodes.where("size > 1").select("node", "size", F.col("centre.set").alias("centre")), "node"))
-        small = members.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.collect_list("set").alias("sets"))
-        pairs = F.flatten(F.transform("sets", lambda a: F.transform(
-            F.filter("sets", lambda b: (a["key"] < b["key"]) & _alike(a, b, percent)), lambda b: _link(a, b))))
-        large = members.where(F.col("size") > SMALL_NODE)
-        stars = large.where((F.col("set.key") != F.col("centre.key")) & _alike(F.col("set"), F.col("centre"), percent))
-        links.append(small.select(F.explode(pairs).alias("link")).unionByName(
-            stars.select(_link(F.col("set"), F.col("centre")).alias("link"))).select("link.*"))
-        mixed_nodes = large.groupBy("node").agg(F.bool_or(~_alike(F.col("set"), F.col("centre"), percent)).alias("mixed")).where("mixed")
-        # What is close to the centre can't be similar to what is far from it, so it needs no further branching.
-        apart = large.where(_distance(F.col("set"), F.col("centre")) > CLOSE)
-        going = apart.join(mixed_nodes.select("node"), "node", "left_semi").select("tree", "node", F.col("set.key").alias("key"))
+        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.sum("set.n").alias("shingles")).where("size > 1")
+        members = materialize_packed(rows.join(nodes.select("node", parts.alias("parts")), "node"))
+        dealt = F.pmod(F.xxhash64("set.key", "node"), F.col("parts"))
+        blocks = members.groupBy("node", dealt).agg(F.collect_list("set").alias("sets")).where(F.size("sets") > 1)
+        found.append(blocks.select(F.explode(_candidates(percent)("sets")).alias("keys")))
+        going = members.where("parts > 1").select("tree", "node", F.col("set.key").alias("key"))
         if below is None or going.isEmpty():
             break
         rows = branch(going.join(sets, "key"), depth, below)
-    found = links[0]
-    for more in links[1:]:
-        found = found.unionByName(more)
-    return found.groupBy("src", "dst").agg(F.min("distance").alias("distance"))
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), *links.columns[2:]))
-
-
-def _open(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Links between different groups, with the groups' labels as ``one`` and ``other``."""
-    return links.join(labels.select(F.col("v").alias("src"), F.col("label").alias("one")), "src") \
-        .join(labels.select(F.col("v").alias("dst"), F.col("label").alias("other")), "dst") \
-        .where(F.col("one") != F.col("other")).select("src", "dst", "one", "other")
-
-
-def _links_to_cores(open_links: DataFrame, labels: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Links from sets near a large group to its most central members.
-
-    Shingles that at least half of a sample of the group have are taken for
-    those of its common source; the members closest to these are the cores.
-    """
-    member = F.struct("key", "n", "sketch1", "sketch2")
-    sizes = labels.groupBy("label").count().where(F.col("count") > SMALL_NODE).select("label")
-    members = labels.withColumnRenamed("v", "key").join(sizes, "label")
-    drawn = members.groupBy("label", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(SAMPLES))).agg(F.min_by("key", F.xxhash64("key", F.lit(3))).alias("key"))
-    source = drawn.join(full, "key").select("label", F.explode("shingles").alias("shingle")).groupBy("label", "shingle").count() \
-        .where(F.col("count") >= SAMPLES // 2).groupBy("label").agg(F.collect_list("shingle").alias("source"))
-    shared = F.size(F.array_intersect("shingles", "source"))
-    apart = -shared / (F.size("shingles") + F.size("source") - shared)
-    cores = members.join(full, "key").join(source, "label").select("label", "key", apart.alias("apart")) \
-        .groupBy("label", F.pmod(F.xxhash64("key", F.lit(2)), F.lit(CORES))).agg(F.min(F.struct("apart", "key")).alias("best")) \
-        .select("label", F.col("best.key").alias("key")).join(sets, "key").select("label", member.alias("core"))
-    near = open_links.select(F.col("src").alias("key"), F.col("other").alias("label")) \
-        .unionByName(open_links.select(F.col("dst").alias("key"), F.col("one").alias("label"))).distinct()
-    return near.join(sets, "key").select("label", member.alias("set")).join(cores, "label").where(_alike(F.col("set"), F.col("core"), percent)) \
-        .select(_link(F.col("set"), F.col("core")).alias("link")).select("link.src", "link.dst").distinct()
-
-
-def _confirmed(links: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Links whose full sets (``key``, ``shingles``) reach the similarity."""
-    first = full.select(F.col("key").alias("src"), F.col("shingles").alias("one"))
-    second = full.select(F.col("key").alias("dst"), F.col("shingles").alias("other"))
-    shared = F.size(F.array_intersect("one", "other"))
-    return links.join(first, "src").join(second, "dst") \
-        .select("src", "dst", shared.alias("shared"), (F.size("one") + F.size("other")).alias("both")) \
-        .where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("src", "dst")
+    groups = found[0]
+    for more in found[1:]:
+        groups = groups.unionByName(more)
+    return groups.distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -209,23 +223,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     filled = profiles.where("n > 0")
     sets = materialize_packed(filled.groupBy("digest").agg(F.min(F.struct("id", "key", "n", "sketch1", "sketch2", "signature")).alias("set"))
                        .select("digest", "set.*"))
-    links = materialize_packed(proposed_links(sets.drop("id", "digest"), percent))
-    ends = links.select(F.col("src").alias("key")).unionByName(links.select(F.col("dst").alias("key"))).distinct()
+    groups = materialize_packed(candidate_groups(sets.drop("id", "digest"), percent).select(F.xxhash64("keys").alias("of"), F.explode("keys").alias("key")))
+    ends = groups.select("key").distinct()
     full = materialize_packed(rows.select("key", "text").join(ends, "key", "left_semi").dropDuplicates(["key"])
                        .select("key", _full_sets(shingle)("text").alias("shingles")))
-
-    vertices = ends.withColumnRenamed("key", "v")
-    closest = _both_ways(links).groupBy("src").agg(F.min(F.struct("distance", "dst")).alias("best")) \
-        .select(F.least("src", "best.dst").alias("src"), F.greatest("src", "best.dst").alias("dst")).distinct()
-    sure = materialize_packed(_confirmed(closest, full, percent))
-    labels = materialize_packed(connected_components(vertices, sure))
-    more = materialize_packed(_confirmed(_open(links, labels).select("src", "dst"), full, percent))
-    if not more.isEmpty():
-        sure = sure.unionByName(more)
-        labels = materialize_packed(connected_components(vertices, sure))
-    last = materialize_packed(_confirmed(_links_to_cores(_open(links, labels), labels, sets, full, percent), full, percent))
-    if not last.isEmpty():
-        labels = connected_components(vertices, sure.unionByName(last))
+    compared = groups.join(full, "key").groupBy("of").agg(F.collect_list(F.struct("key", "shingles")).alias("sets"))
+    links = materialize_packed(compared.select(F.explode(_links(percent)("sets")).alias("link")).select("link.*").distinct())
+    labels = connected_components(ends.withColumnRenamed("key", "v"), links)
 
     labelled = sets.select("digest", "key", "id").join(labels.withColumnRenamed("v", "key"), "key", "left") \
         .select("digest", "id", F.coalesce("label", "key").alias("label"))

@@ -45,6 +45,21 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r.id: (r.n_shingles, r.group) for r in found} == exact_groups(rows, 4, 80) and len(found) == len(rows)
 
 
+def groups_of(spark, rows):
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), shingle=4).collect()
+    return {r.id: (r.n_shingles, r.group) for r in found}
+
+
+def test_near_copies_among_pages_of_one_template(spark):
+    draw = random.Random(3)
+    template = prose(500, 250)
+    rows = [(k, f"{template} {prose(1000 + k, 45)}") for k in range(400)]  # about 0.7 similar to each other
+    rows += [(2000 + k, edited(rows[k][1], draw, 5)) for k in range(0, 400, 10)]
+    found = groups_of(spark, rows)
+    assert found == exact_groups(rows, 4, 80)
+    assert sum(found[2000 + k][1] == k for k in range(0, 400, 10)) > 35
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
