@@ -158,8 +158,8 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, names: list[str], tolerance
     """
     rules_count, total = len(names), max(1.0, float(counts.sum()))
     prior = np.tile([0.2, 0.3, 0.5], (rules_count + 1, rules_count, 1)) * total / 1000
-    prior[0] = np.array([0.001, 0.099, 0.9]) * total
-    prior[np.arange(1, rules_count + 1), np.arange(rules_count)] = np.array([0.98, 0.01, 0.01]) * total / 10
+    prior[0] = np.array([0.001, 0.099, 0.9]) * total / 1000
+    prior[np.arange(1, rules_count + 1), np.arange(rules_count)] = np.array([0.98, 0.01, 0.01]) * total / 1000
     cast = np.stack([votes == vote for vote in (-1, 0, 1)], axis=2).astype(float)
     shares = np.concatenate([(votes >= 0).all(axis=1, keepdims=True), votes < 0], axis=1).astype(float)
     shares /= shares.sum(axis=1, keepdims=True)

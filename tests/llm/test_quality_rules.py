@@ -45,6 +45,17 @@ def test_votes_of_several_kinds_of_junk_are_told_apart():
     assert good[0] > 0.9 and good[3] > 0.9 and good[1] < 0.5 and good[2] < 0.5
 
 
+def test_one_wrong_vote_does_not_reject_a_good_text():
+    # Made-up votes: each rule is wrong about one good text in 25, and rejects six bad texts in ten.
+    draw = np.random.default_rng(4)
+    good, bad = (np.where(draw.random((size, 8)) < share, -1, 1) for size, share in ((18_000, 0.04), (2000, 0.6)))
+    votes, counts = np.unique(np.concatenate([good, bad]), axis=0, return_counts=True)
+    model = quality_rules.fit_votes(votes, counts.astype(float), list("abcdefgh"))
+    odd = np.stack([1 - 2 * np.eye(8, dtype=int) == vote for vote in (-1, 0, 1)], axis=2).astype(float)
+    score = model.base + np.einsum("prv,crv->pc", odd, model.votes)
+    assert (np.exp(score[:, 1:] - score[:, :1]).sum(axis=1) < 1).all()
+
+
 def test_junk_is_rejected_and_prose_kept(spark):
     # Made-up junk: words that all end in symbols.
     rows = [(k, prose(k, 90)) for k in range(60)] + [(k, " ".join(w + "$$$" for w in prose(k, 90).split())) for k in range(60, 70)]
