@@ -35,19 +35,26 @@ h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre se
 EMPTY_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OUTSIDE_ELEMENTS = frozenset("head nav aside footer form menu button dialog".split())
 MAIN_ELEMENTS = frozenset(["article", "main"])
-# Words in class, id and role that name parts of a page other than its main text.
-OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal"
+# Elements that never wrap the main text; a form or a named element may wrap a whole page.
+CLOSED_ELEMENTS = OUTSIDE_ELEMENTS - {"form"} | {"header"}
+# Names in class, id and role of parts of a page other than its main text.  Each word of a name must be known:
+# "comments-area" is such a part, "no-comments" and "has-sidebar" tell something about a larger one.
+_OUTSIDE_WORD = (
+    r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal"
     r"|nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|widget|footer|masthead|comments?|replies|respond|disqus|related|share|sharing"
-    r"|social|login|signup|search|pagination|pager|copyright|complementary|contentinfo)(?:$|[\s_-]|\d)", re.I)
+    r"|social|login|signup|search|pagination|pager|copyright|complementary|contentinfo)")
+_PLAIN_WORD = (
+    r"(?:site|page|main|post|posts|article|top|bottom|left|right|primary|secondary|global|mobile|box|block|area|section|list|links?|bar"
+    r"|buttons?|icons?|container|wrapper|wrap|inner|item|form|title|trail|text|body|content|header|slot|unit|js)")
+OUTSIDE_NAMES = re.compile(rf"(?:{_PLAIN_WORD}\d*+[_-]++)*{_OUTSIDE_WORD}\d*+(?:[_-]++(?:{_OUTSIDE_WORD}|{_PLAIN_WORD})?\d*+)*", re.I)
 
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<raw>{'|'.join(RAW_ELEMENTS)})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>", re.I | re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTES = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 
 class Block:
@@ -59,26 +66,38 @@ class Block:
         self.text, self.links, self.outside, self.region = text, links, outside, region
 
 
-def _is_outside(name: str, attributes: str, in_main: bool) -> bool:
-    if name in OUTSIDE_ELEMENTS or (name == "header" and not in_main):
-        return True
-    if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    return any(OUTSIDE_NAMES.search(a or b or c) for a, b, c in _NAMES.findall(attributes)) or bool(_HIDDEN.search(attributes))
+def _is_named_outside(attributes: str) -> bool:
+    """Whether attributes hide an element or name it as a part other than the main text."""
+    for name, *values in _ATTRIBUTES.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name in ("class", "id", "role") and any(OUTSIDE_NAMES.fullmatch(one) for one in value.split()):
+            return True
+        if (name == "hidden" and value.lower() != "false") or (name == "aria-hidden" and value.lower() == "true") \
+                or (name == "style" and _NOT_SHOWN.search(value)):
+            return True
+    return False
+
+
+def _outside(name: str, attributes: str, in_main: bool) -> int:
+    """2 for an element that holds no main text, 1 for one that does so only around an article or main element, else 0."""
+    if name in CLOSED_ELEMENTS and (name != "header" or not in_main):
+        return 2
+    if name in OUTSIDE_ELEMENTS:
+        return 1
+    return int(bool(attributes) and name not in ("html", "body", "article", "main") and _is_named_outside(attributes))
 
 
 def page_blocks(page: str) -> Iterator[Block]:
     """Blocks of a page in order.  ``region`` numbers the article or main element a block lies in; 0 is none."""
-    stack: list[tuple[str, bool, int]] = []
+    stack: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    links = region = regions = start = 0
-    outside = False
+    links = region = regions = start = outside = 0
 
     def block() -> Iterator[Block]:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield Block(text, links, outside, region)
+            yield Block(text, links, outside > 0, region)
         parts.clear()
         links = 0
 
@@ -111,11 +130,14 @@ def page_blocks(page: str) -> Iterator[Block]:
         elif name not in EMPTY_ELEMENTS and not token["attributes"].endswith("/"):
             if name == "p" and stack and stack[-1][0] == "p":
                 _, outside, region = stack.pop()
-            hides = not outside and _is_outside(name, token["attributes"], region > 0)
-            if hides:
+            inner = max(outside, _outside(name, token["attributes"], region > 0)) if outside < 2 else outside
+            # Later articles in such a wrapper are mostly comments or teasers.
+            if inner == 1 and (name == "main" or (name == "article" and not regions)) and not _is_named_outside(token["attributes"]):
+                inner = 0
+            if inner != outside:
                 yield from block()
             stack.append((name, outside, region))
-            outside = outside or hides
+            outside = inner
             if name in MAIN_ELEMENTS and not region:
                 regions += 1
                 region = regions

@@ -23,6 +23,15 @@ def test_other_parts_of_a_page_are_left_out():
         assert main_text(page(other, f"<article><h1>Title</h1><p>{NEXT}</p></article>", other)) == f"Title\n{NEXT}", other
 
 
+def test_wrappers_with_layout_classes_keep_the_main_text():
+    for wrapper in ("class='overflow-hidden'", "class='page has-sidebar'", "class=no-comments", "data-menu=hidden", "id=sidebar-wrapper", "style='display: none'"):
+        assert main_text(page(f"<div {wrapper}><article><h1>Title</h1><p>{NEXT}</p></article></div>")) == f"Title\n{NEXT}", wrapper
+    for wrapper in ("class='overflow-hidden'", "class='page has-sidebar'", "class=no-comments"):
+        assert main_text(page(f"<div {wrapper}><p>{NEXT}</p></div>")) == NEXT, wrapper
+    for part in ("hidden", "aria-hidden='true'", "class='comments-area'", "class='site-footer'"):
+        assert main_text(page(f"<article><p>{NEXT}</p></article><div {part}><p>{LONG}</p></div>")) == NEXT, part
+
+
 def test_references_white_space_and_open_tags():
     assert main_text(f"<article><p>{LONG} &lt;b&gt; &eacute;\n\t &amp;amp;<br>x<p><b>{NEXT}") == f"{LONG} <b> é &amp; x\n{NEXT}"
 
