@@ -60,6 +60,14 @@ def test_near_copies_among_pages_of_one_template(spark):
     assert sum(found[2000 + k][1] == k for k in range(0, 400, 10)) > 35
 
 
+def test_a_chain_of_revisions_is_one_group(spark):
+    draw = random.Random(5)
+    rows = [(0, prose(700, 200))]
+    for k in range(1, 400):
+        rows.append((k, edited(rows[-1][1], draw, 4)))
+    assert groups_of(spark, rows) == exact_groups(rows, 4, 80)
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
