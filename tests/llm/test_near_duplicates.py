@@ -1,5 +1,6 @@
 import random
 
+from quayside.llm import near_duplicates
 from quayside.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from tests.llm.conftest import prose
 
@@ -68,6 +69,15 @@ def test_a_chain_of_revisions_is_one_group(spark):
     assert groups_of(spark, rows) == exact_groups(rows, 4, 80)
 
 
+def test_copies_of_outer_members_join_a_large_family(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 150)
+    draw = random.Random(6)
+    source = prose(800, 300)
+    rows = [(k, edited(source, draw, draw.randrange(8))) for k in range(400)]
+    rows += [(1000 + k, edited(rows[k][1], draw, 7)) for k in range(40)]
+    assert groups_of(spark, rows) == exact_groups(rows, 4, 80)
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
