@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import benchmark_leaks, bpe, html_text, language, near_duplicates, quality_rules, repeated_passages, text_models
+from quayside.llm import benchmark_leaks, bpe, html_text, language, near_duplicates, quality_rules, repeated_bytes, repeated_passages, text_models
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
 
@@ -99,3 +99,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicates.near_duplicate_groups(_documents(spark, folder), shingle=4)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("group").alias("component_id"),
                          F.col("id").eqNullSafe(F.col("group")).alias("kept"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document, and how many lie in strings of 200 bytes that occur anywhere else; digest of the rest."""
+    kept = repeated_bytes.without_repeated_bytes(_documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.left", 256).alias("kept_sha256"))
