@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import benchmark_leaks, bpe, html_text, language, near_duplicates, quality_rules, repeated_bytes, repeated_passages, text_models
+from quayside.llm import (benchmark_leaks, bpe, collocations, html_text, language, near_duplicates, quality_rules, repeated_bytes,
+                          repeated_passages, text_models)
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
 
@@ -105,3 +106,8 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
     """Bytes of each document, and how many lie in strings of 200 bytes that occur anywhere else; digest of the rest."""
     kept = repeated_bytes.without_repeated_bytes(_documents(spark, folder).select("doc_id", "text"))
     return kept.select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.left", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, folder))
