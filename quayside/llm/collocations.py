@@ -1,14 +1,16 @@
 """Phrases whose words occur together far more often than apart, in each language.
 
 Most of the phrases in a corpus occur once or twice, so counting all of them
-would move more data than the corpus holds.  They are counted in two passes:
-
-1. Texts are dealt into shards of a few million words, and each shard counts all
-   its phrases by hash.  A phrase that is frequent over all is, in some shard, at
-   least as frequent as that shard's share of the corpus asks for.  Shards report
-   phrases from half of that on, with what they exceed it by.  These excesses add
-   up to more than half the support for every phrase that is frequent, so the
-   others are left out of the union.
+would move more data than the corpus holds.  They are found in shards first and
+counted exactly afterwards:
+
+1. Texts are dealt into shards, and each shard counts all its phrases by hash.  A
+   phrase that is frequent over all is, in some shard, at least as frequent as
+   that shard's share of the corpus asks for.  Shards report phrases from half of
+   that on, with what they exceed it by.  These excesses add up to more than half
+   the support for every frequent phrase, so others are left out of the union.
+   This is done for words and pairs, and then for longer phrases, of which only
+   those that consist of such pairs can be frequent.
 2. All texts are read again, and the phrases of that union are counted exactly.
    Tasks know the union from a filter of bounded size, which lets all of it pass
    and few others; what passes is grouped by its words.
@@ -16,23 +18,25 @@ would move more data than the corpus holds.  They are counted in two passes:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from hashlib import md5
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.words import LOWER, byte_table, mixed, split_words, text_slices
+from quayside.llm.words import LOWER, Words, byte_table, mixed, split_words, text_slices
 from quayside.session import materialize, materialize_packed
 
 LONGEST = 5
 SUPPORT = 100
-SHARD_WORDS = 4_000_000
-GROUP_BYTES = 24 << 20
+# Small shards keep tasks small; from some fifty times as many words on they report every phrase.
+SHARD_WORDS = 500_000
+GROUP_BYTES = 48 << 20
+FLUSH_PHRASES = 4_000_000
 # The filter has this many bits for a phrase, in blocks, and at most 64 megabytes.
 FILTER_BITS, BLOCK_BITS, MOST_BLOCKS = 32, 1 << 19, 1 << 10
 _HASH_BITS = 48
@@ -48,23 +52,32 @@ def _language_marks(languages: pa.Array) -> np.ndarray:
     return np.array(marks, np.uint64)[coded.indices.to_numpy()] if len(languages) else np.zeros(0, np.uint64)
 
 
-def phrase_hashes(texts: pa.Array, marks: np.ndarray, longest: int):
-    """The words of some texts, and for each length the first words and the hashes of all phrases."""
-    words = split_words(texts, _SEPARATORS, LOWER)
-    found = []
-    if len(words.start):
-        text_of = words.text_of
-        piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.start]
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(piece) != 0) | (np.diff(text_of) != 0)]))
-        left = np.repeat(np.append(new[1:], len(piece)), np.diff(np.append(new, len(piece)))) - np.arange(len(piece))
-        total, marks = np.zeros(len(piece), np.uint64), marks[text_of]
-        for size in range(1, longest + 1):
-            if len(piece) < size:
-                break
-            total = total[:len(piece) - size + 1] * _FACTOR + words.hashes[size - 1:]
-            first = np.flatnonzero(left[:len(total)] >= size)
-            found.append((first, mixed(total[first] ^ (marks[first] + np.uint64(size)))))
-    return words, found
+def phrase_hashes(words: Words, marks: np.ndarray, longest: int, passes: Callable[[np.ndarray, int], np.ndarray] | None = None) \
+        -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Length, first words and hashes of the phrases of some texts, which have ``marks`` for their languages.
+
+    With ``passes``, which tells hashes of frequent phrases of a length, the
+    others are left out, and so is every longer phrase that holds one of them.
+    """
+    if not len(words.start):
+        return
+    text_of, last = words.text_of, len(words.start)
+    piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.start]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(piece) != 0) | (np.diff(text_of) != 0)]))
+    beyond = np.repeat(np.append(new[1:], last), np.diff(np.append(new, last)))
+    first, total = np.arange(last), words.hashes
+    marks = marks[text_of]
+    for size in range(1, longest + 1):
+        hashes = mixed(total ^ (marks[first] + np.uint64(size)))
+        if passes is not None:
+            frequent = passes(hashes, size)
+            first, total, hashes = first[frequent], total[frequent], hashes[frequent]
+        yield size, first, hashes
+        known = np.zeros(last + 1, bool)
+        known[first] = True
+        longer = known[first + 1] & (first + size < beyond[first])
+        first, total = first[longer], total[longer]
+        total = total * _FACTOR + words.hashes[first + size]
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -78,12 +91,15 @@ def _unpacked(data: bytes, count: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
-def _local_counts(total: int, support: int, longest: int, shard_words: int, groups: int):
-    """Phrases of each shard that exceed half its share of the support, dealt into groups by hash."""
+def _local_counts(total: int, support: int, shortest: int, longest: int, known, shard_words: int, groups: int):
+    """Phrases of each shard that exceed half its share of the support, dealt into groups by hash.
+
+    ``known`` is a filter of all shorter phrases that can be frequent.
+    """
     def reported(hashes: list[np.ndarray], size: int) -> pa.RecordBatch:
         values = np.concatenate(hashes)
         values.sort()
-        first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+        first = np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
         counts = np.diff(np.append(first, len(values)))
         passed_over = ceil(support * size / total / 2) - 1
         often = counts > passed_over
@@ -97,12 +113,14 @@ def _local_counts(total: int, support: int, longest: int, shard_words: int, grou
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, words, size = [], 0, 0
+        passes = None if known is None else lambda values, length: _passing(known.value, values) if length < shortest else np.ones(len(values), bool)
         for batch in batches:
             marks, row = _language_marks(batch.column(0)), 0
             for part in text_slices(batch.column(1)):
-                found, phrases = phrase_hashes(part, marks[row:row + len(part)], longest)
+                found = split_words(part, _SEPARATORS, LOWER)
+                hashes += [values >> np.uint64(64 - _HASH_BITS) for length, _, values in phrase_hashes(found, marks[row:row + len(part)], longest, passes)
+                           if length >= shortest]
                 row, words, size = row + len(part), words + len(found.start), size + len(found.data)
-                hashes += [values >> np.uint64(64 - _HASH_BITS) for _, values in phrases]
                 if words >= shard_words:
                     yield reported(hashes, size)
                     hashes, words, size = [], 0, 0
@@ -153,33 +171,60 @@ def _filter(union: DataFrame) -> np.ndarray:
     return full
 
 
+def _passing(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter lets pass."""
+    block, places = _bits(hashes >> np.uint64(64 - _HASH_BITS), len(known))
+    passes = np.ones(len(hashes), bool)
+    for place in places.T:
+        passes &= (known[block, place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+    return passes
+
+
+_COUNTS = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "occurrences": pa.int64()}
+
+
 def _exact_counts(known, longest: int):
     """How often each phrase that passes the filter occurs in some texts; the number of all words has no phrase."""
+    def counted(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        languages = pa.concat_arrays([part[0] for part in parts])
+        words = np.array([len(part[2]) for part in parts])
+        offsets = np.cumsum(words) - words
+        for size in range(1, longest + 1):
+            found = [(offset + first, hashes) for offset, part in zip(offsets, parts) for length, first, hashes in part[5] if length == size]
+            if found:
+                at, hashes = (np.concatenate(column) for column in zip(*found))
+                _, one, counts = np.unique(hashes, return_index=True, return_counts=True)
+                order = np.argsort(at[one])
+                at, counts = at[one][order], counts[order]
+                phrases, rows, row = [], [], 0
+                for offset, (names, lower, start, end, text_of, _) in zip(offsets, parts):
+                    own = at[np.searchsorted(at, offset):np.searchsorted(at, offset + len(start))] - offset
+                    spans = own[:, None] + np.arange(size)
+                    phrases += [b" ".join([lower[a:b] for a, b in zip(starts, ends)]) for starts, ends in zip(start[spans].tolist(), end[spans].tolist())]
+                    rows.append(text_of[own] + row)
+                    row += len(names)
+                yield pa.record_batch([languages.take(pa.array(np.concatenate(rows))), pa.array(phrases, pa.binary()).cast(pa.string()),
+                                       pa.array(np.full(len(at), size, np.int32)), pa.array(counts.astype(np.int64))], list(_COUNTS))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = known.value
+        totals, parts, held = Counter(), [], 0
         for batch in batches:
             names, row = batch.column(0), 0
             marks = _language_marks(names)
-            for part in text_slices(batch.column(1), 2 << 20):
-                words, phrases = phrase_hashes(part, marks[row:row + len(part)], longest)
-                lower, text_of = LOWER[words.data].tobytes(), words.text_of
-                sizes = np.diff(words.bounds)
-                own, languages = pc.unique(names.slice(row, len(part))), names.slice(row, len(part))
-                totals = [int(sizes[np.asarray(pc.equal(languages, name))].sum()) for name in own]
-                yield pa.record_batch({"lang": own, "phrase": pa.nulls(len(own), pa.string()), "words": pa.array([0] * len(own), pa.int32()),
-                                       "occurrences": pa.array(totals, pa.int64())})
-                for size, (first, hashes) in enumerate(phrases, 1):
-                    block, places = _bits(hashes >> np.uint64(64 - _HASH_BITS), len(bits))
-                    passes = np.ones(len(hashes), bool)
-                    for place in places.T:
-                        passes &= (bits[block, place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                    _, at, counts = np.unique(hashes[passes], return_index=True, return_counts=True)
-                    at = first[passes][at]
-                    found = [b" ".join([lower[a:b] for a, b in zip(starts, ends)]) for starts, ends in zip(
-                        words.start[at[:, None] + np.arange(size)].tolist(), words.end[at[:, None] + np.arange(size)].tolist())]
-                    yield pa.record_batch({"lang": languages.take(pa.array(text_of[at])), "phrase": pa.array(found, pa.binary()).cast(pa.string()),
-                                           "words": pa.array(np.full(len(at), size, np.int32)), "occurrences": pa.array(counts.astype(np.int64))})
-                row += len(part)
+            for part in text_slices(batch.column(1)):
+                own, words = names.slice(row, len(part)), split_words(part, _SEPARATORS, LOWER)
+                for name, size in zip(own.to_pylist(), np.diff(words.bounds).tolist()):
+                    totals[name] += size
+                phrases = list(phrase_hashes(words, marks[row:row + len(part)], longest, lambda hashes, _: _passing(known.value, hashes)))
+                parts.append((own, LOWER[words.data].tobytes(), words.start, words.end, words.text_of, phrases))
+                held, row = held + sum(len(first) for _, first, _ in phrases), row + len(part)
+                if held > FLUSH_PHRASES:
+                    yield from counted(parts)
+                    parts, held = [], 0
+        if parts:
+            yield from counted(parts)
+        yield pa.record_batch([pa.array(list(totals), pa.string()), pa.nulls(len(totals), pa.string()), pa.array([0] * len(totals), pa.int32()),
+                               pa.array(list(totals.values()), pa.int64())], list(_COUNTS))
 
     return count
 
@@ -196,10 +241,16 @@ def frequent_phrases(docs: DataFrame, text: str = "text", language: str = "lang"
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    local = texts.mapInArrow(_local_counts(max(1, total), support, longest, shard_words, 1 + total // GROUP_BYTES),
-                             "part int, phrases int, hashes binary, excess binary")
-    union = materialize_packed(local.groupBy("part").applyInArrow(_union(support), "hash bigint"), 1 << 20)
-    known = spark.sparkContext.broadcast(_filter(union))
+
+    def union(shortest: int, longest: int, known) -> DataFrame:
+        local = texts.mapInArrow(_local_counts(max(1, total), support, shortest, longest, known, shard_words, 1 + total // GROUP_BYTES),
+                                 "part int, phrases int, hashes binary, excess binary")
+        return materialize_packed(local.groupBy("part").applyInArrow(_union(support), "hash bigint"), 1 << 20)
+
+    found = union(1, min(2, longest), None)
+    if longest > 2:
+        found = found.unionByName(union(3, longest, spark.sparkContext.broadcast(_filter(found))))
+    known = spark.sparkContext.broadcast(_filter(found))
     counts = texts.mapInArrow(_exact_counts(known, longest), "lang string, phrase string, words int, occurrences bigint")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("occurrences").alias("occurrences")) \
         .where(F.col("phrase").isNull() | (F.col("occurrences") >= support))
