@@ -108,6 +108,25 @@ def parse_delimited(deliveries: DataFrame, columns: list[str], header_names: lis
     return _finish(judged)
 
 
+def parse_records(records: DataFrame, columns: list[str], header_names: list[str], file_id: Column) -> DataFrame:
+    """Staged rows of one delimited file that is given as records (``record_no, record``), the first of them its header.
+
+    For files too large to be a value; the rules are those of
+    :func:`parse_delimited`, and a missing column raises ValueError.  As record
+    numbers are integers, every two billion records count as a file of their own.
+    """
+    line = F.regexp_replace("record", "\r$", "")
+    header = records.where("record_no = 1").select(delimited.header_names(line).alias("names")).first()
+    names = header["names"] if header else []
+    missing = [name for name in header_names if name.lower() not in names]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    number = F.col("record_no") - 2
+    split = records.where("record_no > 1").select(number.alias("_number"), delimited.fields(line).alias("_fields"))
+    return split.select(F.xxhash64(file_id, F.floor(F.col("_number") / (2 ** 31 - 1))).alias("file_id"), (F.col("_number") % (2 ** 31 - 1) + 1).cast("int").alias("record_no"),
+                        *[F.get("_fields", F.lit(names.index(name.lower()))).alias(column) for name, column in zip(header_names, columns)])
+
+
 def _finish(judged: DataFrame) -> DataFrame:
     verdict = F.col("_verdict")
     status = F.when(verdict.isNull(), "accepted").when(verdict == "empty", "empty").otherwise("rejected")

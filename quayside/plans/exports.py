@@ -10,7 +10,7 @@ from quayside.plans.orders import assemble_transactions
 from quayside.plans.landing import stage_feed
 from quayside.sinks import exports
 from quayside.session import run_dir
-from quayside.sources.landing import read_feed_dir
+from quayside.sources.landing import read_files
 from quayside.sources.tables import read_table
 
 
@@ -37,7 +37,7 @@ def export_posts_json(spark: SparkSession, folder: str) -> DataFrame:
 def staged_orders_first_100(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """Assemble orders, export them as CSV, stage the files to Parquet as text, return the first n by id."""
     root = run_dir(spark, "order_slice")
-    exports.export_transactions_csv(spark, _order_rows(spark, folder), f"{root}/export")
-    staged = stage_feed(spark, read_feed_dir(spark, f"{root}/export", "csv"), "csv", root, "0")
+    exports.write_transactions_csv(_order_rows(spark, folder), f"{root}/export")
+    staged = stage_feed(spark, read_files(spark, f"{root}/export", "csv"), "csv", root, "0")
     first = staged.orderBy(F.col("transaction_id").cast("decimal(38,0)")).limit(n)
     return first.select(*staging.ORDER_COLUMNS)

@@ -6,7 +6,7 @@ exporting an hour again replaces that hour's folder and leaves the others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import csv_field
@@ -18,6 +18,7 @@ from quayside.session import materialize
 HOUR_FORMAT = "yyyy-MM-dd_HH"
 MAX_POSTS_PER_JSON_FILE = 1000
 MAX_ORDERS_PER_CSV_FILE = 10_000
+FILES_PER_TASK = 32
 
 _CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
               "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
@@ -51,24 +52,22 @@ def _read_back(spark: SparkSession, out_dir: str, header: list[str], names: list
     return df.select("hour", *[F.nullif(F.col(f"`{h}`"), F.lit("")).alias(n) for h, n in zip(header, names)])
 
 
-def _hourly_files(lines: DataFrame, limit: int, start: str, between: str, end: str) -> DataFrame:
-    """One row per output file: an ``hour`` and the text of at most ``limit`` of its ``line`` values.
+def _write_files(lines: DataFrame, out_dir: str, limit: int, start: str, between: str, end: str, line_sep: str) -> None:
+    """Write each hour's ``line`` values as files of at most ``limit`` lines, replacing only the hours given.
 
-    Lines of an hour are spread by hash over ceil(n / limit) buckets, numbered
-    inside each (small) bucket and cut into chunks of ``limit``; no hour is
-    ever sorted or collected whole.
+    An hour's lines are dealt into as many groups as it needs files, and the
+    finished files are dealt out evenly.  So a busy hour is written by many
+    tasks, and one task writes the files of many quiet hours.
     """
     lines = materialize(lines)
-    per_hour = lines.groupBy("hour").agg(F.count(F.lit(1)).alias("_n"))
-    keyed = lines.join(per_hour, "hour").withColumn("_bucket", F.pmod(F.xxhash64("line"), F.ceil(F.col("_n") / limit)))
-    number = F.row_number().over(Window.partitionBy("hour", "_bucket").orderBy("line"))
-    files = keyed.withColumn("_chunk", F.floor((number - 1) / limit)).groupBy("hour", "_bucket", "_chunk").agg(F.collect_list("line").alias("_lines"))
-    return files.select(F.concat(F.lit(start), F.array_join("_lines", between), F.lit(end)).alias("value"), "hour")
-
-
-def _write_files(files: DataFrame, out_dir: str, line_sep: str) -> None:
-    """Write each row as a file in the folder of its hour, replacing only the hours given."""
-    files.repartition("hour").sortWithinPartitions("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    hours = lines.groupBy("hour").agg(F.ceil(F.count(F.lit(1)) / limit).alias("_files"))
+    files = hours.agg(F.coalesce(F.sum("_files"), F.lit(0))).first()[0]
+    groups = lines.withColumn("_row", F.monotonically_increasing_id()).join(hours, "hour") \
+        .groupBy("hour", F.pmod("_row", "_files").alias("_group")).agg(F.array_sort(F.collect_list("line")).alias("_lines"))
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size("_lines") - 1) / limit)), lambda k: F.slice("_lines", (k * limit + 1).cast("int"), limit))
+    groups.select("hour", F.explode(parts).alias("_lines")) \
+        .select(F.concat(F.lit(start), F.array_join("_lines", between), F.lit(end)).alias("value"), "hour") \
+        .repartition(1 + files // FILES_PER_TASK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .option("maxRecordsPerFile", 1).option("lineSep", line_sep).partitionBy("hour").text(out_dir)
 
 
@@ -86,13 +85,18 @@ def transactions_csv_rows(assembled: DataFrame) -> DataFrame:
                             *[text.get(c, F.col(c)).alias(c) for c in ORDER_COLUMNS])
 
 
-def export_transactions_csv(spark: SparkSession, rows: DataFrame, out_dir: str, limit: int = MAX_ORDERS_PER_CSV_FILE) -> DataFrame:
-    """Write orders as CRLF CSV files under one folder per hour; return the files read back as text.
+def write_transactions_csv(rows: DataFrame, out_dir: str, limit: int = MAX_ORDERS_PER_CSV_FILE) -> None:
+    """Write orders as CRLF CSV files under one folder per hour.
 
     A field is quoted only if it must be, and its own line breaks stay as they are.
     """
     line = F.concat_ws(",", *[csv_field(F.coalesce(F.col(c), F.lit(""))) for c in ORDER_COLUMNS])
-    _write_files(_hourly_files(rows.select("hour", line.alias("line")), limit, ",".join(ORDER_COLUMNS) + "\r\n", "\r\n", ""), out_dir, "\r\n")
+    _write_files(rows.select("hour", line.alias("line")), out_dir, limit, ",".join(ORDER_COLUMNS) + "\r\n", "\r\n", "", "\r\n")
+
+
+def export_transactions_csv(spark: SparkSession, rows: DataFrame, out_dir: str, limit: int = MAX_ORDERS_PER_CSV_FILE) -> DataFrame:
+    """Write orders with :func:`write_transactions_csv` and return the files read back as text."""
+    write_transactions_csv(rows, out_dir, limit)
     return _read_back(spark, out_dir, ORDER_COLUMNS, ORDER_COLUMNS, "\r\n")
 
 
@@ -119,7 +123,7 @@ def export_posts_json(spark: SparkSession, posts: DataFrame, out_dir: str,
     """Write posts as JSON array files (at most ``limit`` posts each) per hour; return them read back."""
     obj = F.struct(*[F.col({"timestamp": "posted_at"}.get(c, c)).alias(k) for k, c in zip(POST_KEYS, POST_COLUMNS)])
     lines = posts.select(F.date_format("ingested_at", HOUR_FORMAT).alias("hour"), F.to_json(obj, {"ignoreNullFields": "false"}).alias("line"))
-    _write_files(_hourly_files(lines, limit, "[\n    ", ",\n    ", "\n]"), out_dir, "\n")
+    _write_files(lines, out_dir, limit, "[\n    ", ",\n    ", "\n]", "\n")
     schema = ", ".join(f"`{k}` {t}" for k, t in zip(
         POST_KEYS, ["string"] * 6 + ["bigint"] * 3 + ["array<string>"])) + ", hour string"
     back = spark.read.schema(schema).option("multiLine", "true").json(out_dir)

@@ -185,3 +185,34 @@ def test_keyed_table_survives_stops_and_compaction(spark, tmp_path):
     assert dict(table.read().collect()) == want
     table.merge(spark.createDataFrame([(3, 8)], "k int, v int"), "3")
     assert dict(table.read().collect()) == want | {3: 8}
+
+
+def test_a_second_pass_opens_only_new_files(spark, tmp_path, monkeypatch):
+    landing, root, history = (str(tmp_path / part) for part in ("landing", "out", "history"))
+    os.makedirs(f"{landing}/json")
+    for name in ("bad, one.json", "bad[2] + {3}.json", "empty.json"):
+        with open(f"{landing}/json/{name}", "w", encoding="utf-8") as out:
+            out.write("" if name.startswith("empty") else "no json")
+    summary = ingest.stage_landing_folder(spark, landing, root, history, ["json"]).where("feed = 'json'").first()
+    assert (summary.rejected, summary.empty) == (2, 1)
+    opened = []
+    read = ingest.read_deliveries
+    monkeypatch.setattr(ingest, "read_deliveries", lambda session, listed, feed: opened.append(listed.count()) or read(session, listed, feed))
+    ingest.stage_landing_folder(spark, landing, root, history, ["json"])
+    with open(f"{landing}/json/new [1] + 20% é.json", "w", encoding="utf-8") as out:
+        out.write(GOOD_JSON)
+    summary = ingest.stage_landing_folder(spark, landing, root, history, ["json"]).where("feed = 'json'").first()
+    assert os.path.exists(f"{history}/new [1] + 20% é.json")
+    assert opened == [0, 1] and (summary.accepted, summary.rejected, summary.empty) == (1, 2, 1)
+
+
+def test_a_busy_hour_is_written_by_many_tasks_and_quiet_hours_by_few(spark, tmp_path):
+    from quayside.sinks import exports
+
+    hours = F.when(F.col("id") < 40_000, F.lit("2026-01-01_00")).otherwise(F.concat(F.lit("2026-02-01_"), F.lpad((F.col("id") % 24).cast("string"), 2, "0")))
+    rows = spark.range(40_100).select(hours.alias("hour"), *[F.col("id").cast("string").alias(name) for name in staging.ORDER_COLUMNS])
+    back = exports.export_transactions_csv(spark, rows, str(tmp_path / "out"), limit=250)
+    assert back.groupBy("hour").count().count() == 25 and back.select("transaction_id").distinct().count() == back.count() == 40_100
+    tasks = {hour: {name.split("-")[1] for name in os.listdir(tmp_path / "out" / hour) if name.startswith("part")} for hour in os.listdir(tmp_path / "out") if "=" in hour}
+    assert len(tasks["hour=2026-01-01_00"]) >= 5
+    assert len(set().union(*tasks.values())) <= 1 + (160 + 24) // exports.FILES_PER_TASK
