@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.bloom import bloom_filter, passing
 from quayside.llm.words import LOWER, Words, byte_table, mixed, split_words, text_slices
 from quayside.session import materialize, materialize_packed
 
@@ -37,8 +38,6 @@ SUPPORT = 100
 SHARD_WORDS = 500_000
 GROUP_BYTES = 48 << 20
 FLUSH_PHRASES = 4_000_000
-# The filter has this many bits for a phrase, in blocks, and at most 64 megabytes.
-FILTER_BITS, BLOCK_BITS, MOST_BLOCKS = 32, 1 << 19, 1 << 10
 _HASH_BITS = 48
 _BREAKS = byte_table((0x0A, 0x0D)) | np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
 _SEPARATORS = _BREAKS | byte_table((0x20, 0x20), (0x09, 0x09))
@@ -113,7 +112,7 @@ def _local_counts(total: int, support: int, shortest: int, longest: int, known,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, words, size = [], 0, 0
-        passes = None if known is None else lambda values, length: _passing(known.value, values) if length < shortest else np.ones(len(values), bool)
+        passes = None if known is None else lambda values, length: passing(known.value, values >> np.uint64(64 - _HASH_BITS)) if length < shortest else np.ones(len(values), bool)
         for batch in batches:
             marks, row = _language_marks(batch.column(0)), 0
             for part in text_slices(batch.column(1)):
@@ -147,39 +146,6 @@ def _union(support: int):
     return union
 
 
-def _bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The filter's block for each hash, and three bits in it."""
-    scattered = mixed(hashes)
-    places = (scattered[:, None] >> np.array([0, 19, 38], np.uint64)) & np.uint64(BLOCK_BITS - 1)
-    return (hashes % np.uint64(blocks)).astype(np.int64), places.astype(np.int64)
-
-
-def _filter(union: DataFrame) -> np.ndarray:
-    """A Bloom filter of the hashes.  Its blocks are filled in parallel; all together have a bounded size."""
-    blocks = min(MOST_BLOCKS, 1 + union.count() * FILTER_BITS // BLOCK_BITS)
-
-    def fill(rows: pa.Table) -> pa.Table:
-        hashes = rows.column("hash").to_numpy().astype(np.uint64)
-        block, places = _bits(hashes, blocks)
-        bits = np.zeros(BLOCK_BITS, np.uint8)
-        bits[places.ravel()] = 1
-        return pa.table({"block": pa.array(block[:1].astype(np.int32)), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-
-    full = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
-    for row in union.groupBy(F.col("hash") % blocks).applyInArrow(fill, "block int, bits binary").toLocalIterator():
-        full[row["block"]] = np.frombuffer(row["bits"], np.uint8)
-    return full
-
-
-def _passing(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes the filter lets pass."""
-    block, places = _bits(hashes >> np.uint64(64 - _HASH_BITS), len(known))
-    passes = np.ones(len(hashes), bool)
-    for place in places.T:
-        passes &= (known[block, place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-    return passes
-
-
 _COUNTS = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "occurrences": pa.int64()}
 
 
@@ -215,7 +181,7 @@ def _exact_counts(known, longest: int):
                 own, words = names.slice(row, len(part)), split_words(part, _SEPARATORS, LOWER)
                 for name, size in zip(own.to_pylist(), np.diff(words.bounds).tolist()):
                     totals[name] += size
-                phrases = list(phrase_hashes(words, marks[row:row + len(part)], longest, lambda hashes, _: _passing(known.value, hashes)))
+                phrases = list(phrase_hashes(words, marks[row:row + len(part)], longest, lambda hashes, _: passing(known.value, hashes >> np.uint64(64 - _HASH_BITS))))
                 parts.append((own, LOWER[words.data].tobytes(), words.start, words.end, words.text_of, phrases))
                 held, row = held + sum(len(first) for _, first, _ in phrases), row + len(part)
                 if held > FLUSH_PHRASES:
@@ -238,7 +204,6 @@ def frequent_phrases(docs: DataFrame, text: str = "text", language: str = "lang"
     language counts as ``und``.  The row without a phrase has all words of its
     language, however few.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
 
@@ -249,8 +214,8 @@ def frequent_phrases(docs: DataFrame, text: str = "text", language: str = "lang"
 
     found = union(1, min(2, longest), None)
     if longest > 2:
-        found = found.unionByName(union(3, longest, spark.sparkContext.broadcast(_filter(found))))
-    known = spark.sparkContext.broadcast(_filter(found))
+        found = found.unionByName(union(3, longest, bloom_filter(found)))
+    known = bloom_filter(found)
     counts = texts.mapInArrow(_exact_counts(known, longest), "lang string, phrase string, words int, occurrences bigint")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("occurrences").alias("occurrences")) \
         .where(F.col("phrase").isNull() | (F.col("occurrences") >= support))

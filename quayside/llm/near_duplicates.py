@@ -13,6 +13,11 @@ the number of sets, never with pairs in a family.
 
 Comparing has two steps.  Sketches tell which members of a block can be similar
 at all; the full sets of these are then compared with each other.
+
+Families of thousands of copies are found first, from one level of one tree, in
+which a few members of each node are in all of its blocks and so tie them
+together.  After that only sets of different groups are compared, and a node
+whose members are all in one group is done.
 """
 
 from __future__ import annotations
@@ -23,10 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from quayside.llm.bloom import bloom_filter, may_be_among
 from quayside.llm.columns import free_names
 from quayside.llm.words import LOWER, mixed, sequence_hashes, split_words, text_slices
 from quayside.operators.graphs import connected_components
-from quayside.session import materialize_packed
+from quayside.session import materialize, materialize_packed
 
 SIGNATURE = 64
 TREES = 12
@@ -34,6 +40,8 @@ TREES = 12
 BLOCK, BLOCK_SHINGLES = 1000, 4_000_000
 # How many minwise shingles the members of a node have in common, level by level.
 DEPTHS = (1, 2, 4, 8, 16, 32, 64)
+# Members of a divided node that are in all its blocks, when looking for families.
+SHARED = 16
 # Differing bits of 128 in two sketches: sets of similarity 0.8 differ in 13 on average and hardly ever in over 36.
 FARTHEST = 36
 _FACTORS = np.random.default_rng(21).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -116,9 +124,9 @@ def _connected(near: np.ndarray) -> list[np.ndarray]:
 
 
 def _candidates(percent: int):
-    """Keys of the members of each block that can be similar by their sizes and sketches, one list for each connected group."""
+    """Keys of the members of each block that can be similar by their sizes and sketches and aren't in one group yet, one list for each connected group."""
     def candidates(blocks: pa.Array) -> pa.Array:
-        key, n, *sketches = (column.to_numpy(zero_copy_only=False) for column in blocks.flatten().flatten())
+        key, label, n, *sketches = (column.to_numpy(zero_copy_only=False) for column in blocks.flatten().flatten())
         bounds = np.concatenate([[0], np.cumsum(blocks.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
         found, sizes, per_block = [key[:0]], [], []
         for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -126,7 +134,7 @@ def _candidates(percent: int):
             counts = n[order]
             near = 100 * np.minimum(counts[:, None], counts) >= percent * np.maximum(counts[:, None], counts)
             near &= sum(np.bitwise_count((bits[order][:, None] ^ bits[order]).view(np.uint64)) for bits in sketches) <= FARTHEST
-            np.fill_diagonal(near, False)
+            near &= label[order][:, None] != label[order]
             groups = _connected(near)
             found += [key[order[group]] for group in groups]
             sizes += map(len, groups)
@@ -180,9 +188,12 @@ def _links(percent: int):
     return F.arrow_udf(links, _LINKS).asNondeterministic()
 
 
-def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Groups of sets (``key``, ``n``, sketches, ``signature``) to compare with each other: ``keys``."""
-    member = F.struct("key", "n", "sketch1", "sketch2")
+def candidate_groups(sets: DataFrame, percent: int, trees: int = TREES, depths: tuple[int, ...] = DEPTHS, shared: int = 0) -> DataFrame:
+    """Groups of sets (``key``, ``label``, ``n``, sketches, ``signature``) to compare with each other: ``keys``.
+
+    Sets with one label are known to be in one group.
+    """
+    member = F.struct("key", "label", "n", "sketch1", "sketch2")
 
     def branch(rows: DataFrame, above: int, depth: int) -> DataFrame:
         """Move rows of (``tree``, ``node``, set) to the child that their next minwise shingles name."""
@@ -190,15 +201,19 @@ def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
                  for level in range(above, depth)]
         return rows.select("tree", F.xxhash64("node", *named).alias("node"), member.alias("set"))
 
-    roots = sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).withColumn("node", F.col("tree").cast("long"))
-    rows, found = branch(roots, 0, DEPTHS[0]), []
+    roots = sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")).withColumn("node", F.col("tree").cast("long"))
+    rows, found = branch(roots, 0, depths[0]), []
     # Blocks of few sets are compared however long these are.
     parts = F.ceil(F.greatest(F.col("size") / BLOCK, F.least(F.col("shingles") / BLOCK_SHINGLES, F.col("size") / 12)))
-    for depth, below in zip(DEPTHS, (*DEPTHS[1:], None)):
-        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.sum("set.n").alias("shingles")).where("size > 1")
-        members = materialize_packed(rows.join(nodes.select("node", parts.alias("parts")), "node"))
+    for depth, below in zip(depths, (*depths[1:], None)):
+        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.sum("set.n").alias("shingles"),
+                                         F.min("set.label").alias("least"), F.max("set.label").alias("most")).where("least != most")
+        members = materialize_packed(rows.join(nodes.select("node", "size", parts.alias("parts")), "node"))
         dealt = F.pmod(F.xxhash64("set.key", "node"), F.col("parts"))
-        blocks = members.groupBy("node", dealt).agg(F.collect_list("set").alias("sets")).where(F.size("sets") > 1)
+        if shared:
+            in_all = F.pmod(F.xxhash64("node", "set.key"), F.ceil(F.col("size") / shared)) == 0
+            dealt = F.explode(F.when(in_all, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(dealt)))
+        blocks = members.select("node", "set", dealt.alias("block")).groupBy("node", "block").agg(F.collect_list("set").alias("sets")).where(F.size("sets") > 1)
         found.append(blocks.select(F.explode(_candidates(percent)("sets")).alias("keys")))
         going = members.where("parts > 1").select("tree", "node", F.col("set.key").alias("key"))
         if below is None or going.isEmpty():
@@ -210,6 +225,23 @@ def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     return groups.distinct()
 
 
+def _confirmed(rows: DataFrame, candidates: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (``src``, ``dst``) between the members of each candidate group whose full sets are similar; ``rows`` have their texts."""
+    groups = materialize_packed(candidates.select(F.xxhash64("keys").alias("of"), F.explode("keys").alias("key")))
+    ends = groups.select("key").distinct()
+    # Most texts aren't in any group; the filter keeps them out of the shuffle.
+    texts = rows.select("key", "text").where(may_be_among(bloom_filter(ends), F.col("key")))
+    full = materialize_packed(texts.join(ends, "key", "left_semi").dropDuplicates(["key"]).select("key", _full_sets(shingle)("text").alias("shingles")))
+    compared = groups.join(full, "key").groupBy("of").agg(F.collect_list(F.struct("key", "shingles")).alias("sets"))
+    return materialize_packed(compared.select(F.explode(_links(percent)("sets")).alias("link")).select("link.*").distinct())
+
+
+def _labels(links: DataFrame) -> DataFrame:
+    """The group of each linked set: ``key`` and ``label``."""
+    ends = links.select(F.explode(F.array("src", "dst")).alias("v")).distinct()
+    return connected_components(ends, links).withColumnRenamed("v", "key")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """For each row its ``id``, ``key`` (see :func:`row_key`), ``n_shingles`` and ``group``.
 
@@ -223,15 +255,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     filled = profiles.where("n > 0")
     sets = materialize_packed(filled.groupBy("digest").agg(F.min(F.struct("id", "key", "n", "sketch1", "sketch2", "signature")).alias("set"))
                        .select("digest", "set.*"))
-    groups = materialize_packed(candidate_groups(sets.drop("id", "digest"), percent).select(F.xxhash64("keys").alias("of"), F.explode("keys").alias("key")))
-    ends = groups.select("key").distinct()
-    full = materialize_packed(rows.select("key", "text").join(ends, "key", "left_semi").dropDuplicates(["key"])
-                       .select("key", _full_sets(shingle)("text").alias("shingles")))
-    compared = groups.join(full, "key").groupBy("of").agg(F.collect_list(F.struct("key", "shingles")).alias("sets"))
-    links = materialize_packed(compared.select(F.explode(_links(percent)("sets")).alias("link")).select("link.*").distinct())
-    labels = connected_components(ends.withColumnRenamed("key", "v"), links)
+    plain = sets.drop("id", "digest").withColumn("label", F.col("key"))
+    links = _confirmed(rows, candidate_groups(plain, percent, trees=1, depths=DEPTHS[:1], shared=SHARED), shingle, percent)
+    families = plain.drop("label").join(_labels(links), "key", "left").withColumn("label", F.coalesce("label", "key"))
+    links = links.unionByName(_confirmed(rows, candidate_groups(materialize(families), percent), shingle, percent))
 
-    labelled = sets.select("digest", "key", "id").join(labels.withColumnRenamed("v", "key"), "key", "left") \
+    labelled = sets.select("digest", "key", "id").join(_labels(links), "key", "left") \
         .select("digest", "id", F.coalesce("label", "key").alias("label"))
     groups = labelled.join(labelled.groupBy("label").agg(F.min("id").alias("group")), "label").select("digest", "group")
     return profiles.where("n > 0").join(groups, "digest").select("key", F.col("n").alias("n_shingles"), "group", "id") \
