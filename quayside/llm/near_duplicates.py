@@ -228,7 +228,7 @@ def candidate_groups(sets: DataFrame, percent: int, trees: int = TREES, depths:
 def _confirmed(rows: DataFrame, candidates: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (``src``, ``dst``) between the members of each candidate group whose full sets are similar; ``rows`` have their texts."""
     groups = materialize_packed(candidates.select(F.xxhash64("keys").alias("of"), F.explode("keys").alias("key")))
-    ends = groups.select("key").distinct()
+    ends = materialize_packed(groups.select("key").distinct())
     # Most texts aren't in any group; the filter keeps them out of the shuffle.
     texts = rows.select("key", "text").where(may_be_among(bloom_filter(ends), F.col("key")))
     full = materialize_packed(texts.join(ends, "key", "left_semi").dropDuplicates(["key"]).select("key", _full_sets(shingle)("text").alias("shingles")))
@@ -238,8 +238,8 @@ def _confirmed(rows: DataFrame, candidates: DataFrame, shingle: int, percent: in
 
 def _labels(links: DataFrame) -> DataFrame:
     """The group of each linked set: ``key`` and ``label``."""
-    ends = links.select(F.explode(F.array("src", "dst")).alias("v")).distinct()
-    return connected_components(ends, links).withColumnRenamed("v", "key")
+    ends = links.select(F.explode(F.array("src", "dst")).alias("v"))
+    return materialize_packed(connected_components(ends, links).withColumnRenamed("v", "key"))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
