@@ -218,7 +218,9 @@ def candidate_groups(sets: DataFrame, percent: int, trees: int = TREES, depths:
         going = members.where("parts > 1").select("tree", "node", F.col("set.key").alias("key"))
         if below is None or going.isEmpty():
             break
-        rows = branch(going.join(sets, "key"), depth, below)
+        # Each set's signature is fetched once, for all the nodes it is in.
+        nodes_of = going.groupBy("key").agg(F.collect_list(F.struct("tree", "node")).alias("nodes"))
+        rows = branch(nodes_of.join(sets, "key").select("*", F.inline("nodes")), depth, below)
     groups = found[0]
     for more in found[1:]:
         groups = groups.unionByName(more)
