@@ -3,7 +3,10 @@
 A page is cut into blocks of text at tags that start a new line.  The first
 pass looks at each block alone: its share of link text, its length and its
 share of stop words, and the elements it lies in.  The second pass gives each
-unclear block, mostly short ones, the label of the nearest decided blocks.
+unclear block, mostly short ones, the label of the nearest decided blocks.  Linked
+titles and paragraphs within an article are unclear, too; lists of links aren't.
+On a page in a language whose stop words aren't known, blocks that hold whole
+sentences count as main text.
 What lies in elements for navigation, forms, scripts, styles, adverts, notices
 or comments never counts as text.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -26,6 +30,8 @@ MOST_LINK_SHARE = 0.4
 SHORT_LENGTH, LONG_LENGTH = 60, 200
 LOW_STOP_SHARE, HIGH_STOP_SHARE = 0.1, 0.25
 
+# Linked blocks in a row that make a list of links.
+LINK_LIST = 3
 STOP_WORDS = frozenset(FUNCTION_WORDS.split())
 RAW_ELEMENTS = "script style noscript template textarea title svg math iframe object select".split()
 LINE_ELEMENTS = frozenset("""
@@ -54,16 +60,20 @@ _TOKENS = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>", re.I | re.S)
 _ATTRIBUTES = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_SENTENCE_END = re.compile(r"[.!?…][\"'»”)]*(?:\s|$)|[。！？।؟]")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 
 class Block:
     """Text between two line breaks of a page, with what the rules look at."""
 
-    __slots__ = ("text", "links", "outside", "region")
+    __slots__ = ("text", "linked", "outside", "region", "listed", "stop_share")
 
-    def __init__(self, text: str, links: int, outside: bool, region: int) -> None:
-        self.text, self.links, self.outside, self.region = text, links, outside, region
+    def __init__(self, text: str, links: int, outside: bool, region: int, listed: bool) -> None:
+        self.text, self.outside, self.region, self.listed = text, outside, region, listed
+        self.linked = links > MOST_LINK_SHARE * len(text)
+        words = re.findall(r"[^\W\d_]+", text.lower()) if len(text) >= SHORT_LENGTH and not self.linked and not outside else []
+        self.stop_share = sum(word in STOP_WORDS for word in words) / max(1, len(words))
 
 
 def _is_named_outside(attributes: str) -> bool:
@@ -97,7 +107,7 @@ def page_blocks(page: str) -> Iterator[Block]:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield Block(text, links, outside > 0, region)
+            yield Block(text, links, outside > 0, region, any(name == "li" for name, *_ in stack))
         parts.clear()
         links = 0
 
@@ -145,18 +155,27 @@ def page_blocks(page: str) -> Iterator[Block]:
     yield from block()
 
 
-def _first_look(block: Block) -> bool | None:
-    """Main text, other text, or None if the block alone doesn't tell."""
-    length = len(block.text)
-    if block.outside or block.links > MOST_LINK_SHARE * length:
-        return False
-    if length < SHORT_LENGTH:
-        return None
-    words = re.findall(r"[^\W\d_]+", block.text.lower())
-    share = sum(word in STOP_WORDS for word in words) / max(1, len(words))
-    if share >= HIGH_STOP_SHARE or (share >= LOW_STOP_SHARE and length >= LONG_LENGTH):
-        return True
-    return None if block.region or share >= LOW_STOP_SHARE else False
+def _first_looks(blocks: list[Block]) -> list[bool | None]:
+    """For each block: main text, other text, or None if it doesn't tell by itself."""
+    long = [block for block in blocks if len(block.text) >= SHORT_LENGTH and not block.linked and not block.outside]
+    known_language = sum(block.stop_share * len(block.text) for block in long) >= HIGH_STOP_SHARE * sum(len(block.text) for block in long)
+    rows = (list(row) for _, row in groupby(blocks, lambda block: (block.linked, block.region, block.listed)))
+    labels: list[bool | None] = []
+    for block, in_row in ((block, len(row)) for row in rows for block in row):
+        length = len(block.text)
+        if block.outside:
+            labels.append(False)
+        elif block.linked:
+            labels.append(None if block.region and not block.listed and in_row < LINK_LIST else False)
+        elif length < SHORT_LENGTH:
+            labels.append(None)
+        elif not known_language:
+            labels.append(True if length >= LONG_LENGTH or _SENTENCE_END.search(block.text) else None)
+        elif block.stop_share >= HIGH_STOP_SHARE or (block.stop_share >= LOW_STOP_SHARE and length >= LONG_LENGTH):
+            labels.append(True)
+        else:
+            labels.append(None if block.region or block.stop_share >= LOW_STOP_SHARE else False)
+    return labels
 
 
 def main_text(page: str) -> str:
@@ -167,7 +186,7 @@ def main_text(page: str) -> str:
     of an article or main element count as decided: inside is main text.
     """
     blocks = list(page_blocks(page))
-    labels = [_first_look(block) for block in blocks]
+    labels = _first_looks(blocks)
     nearest: list[list[tuple[int, bool]]] = []
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         found, distance, label, region = [(0, False)] * len(blocks), 0, False, 0

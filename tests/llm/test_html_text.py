@@ -32,6 +32,27 @@ def test_wrappers_with_layout_classes_keep_the_main_text():
         assert main_text(page(f"<article><p>{NEXT}</p></article><div {part}><p>{LONG}</p></div>")) == NEXT, part
 
 
+ITALIAN = ["La prima parte del racconto era abbastanza lunga, e il vecchio pescatore la conosceva a memoria da molti anni.",
+           "Nessuno sapeva quando sarebbe tornata la barca, ma tutti aspettavano sul molo con le lanterne accese."]
+RUSSIAN = ["Старый рыбак каждое утро выходил к морю, чтобы посмотреть, не вернулась ли лодка его брата.",
+           "Никто в деревне не знал, когда закончится буря, и все ждали на берегу с зажжёнными фонарями."]
+
+
+def test_linked_titles_and_paragraphs_of_an_article_stay_and_lists_of_links_go():
+    linked = "<p>See <a href=x>the report on the harbour and its long history</a>.</p>"
+    menu = "<ul><li><a href=a>Home</a></li><li><a href=b>News</a></li></ul>"
+    related = "<p><a href=c>Another story</a></p>" * 3
+    text = main_text(page(menu, f"<article><h1><a href=x>Title</a></h1><p>{LONG}</p>{linked}<p>{NEXT}</p>{menu}{related}</article>", menu))
+    assert text == f"Title\n{LONG}\nSee the report on the harbour and its long history.\n{NEXT}"
+
+
+def test_pages_in_other_languages():
+    menu = "<div><a href=a>Uno</a></div><div><a href=b>Due</a></div><div><a href=c>Tre</a></div>"
+    for first, second in (ITALIAN, RUSSIAN):
+        text = main_text(page(menu, f"<div><h1>Titolo</h1><p>{first}</p><p>{second}</p></div>", menu, f"<footer>{first}</footer>"))
+        assert text == f"Titolo\n{first}\n{second}"
+
+
 def test_references_white_space_and_open_tags():
     assert main_text(f"<article><p>{LONG} &lt;b&gt; &eacute;\n\t &amp;amp;<br>x<p><b>{NEXT}") == f"{LONG} <b> é &amp; x\n{NEXT}"
 
