@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.orders import distinct_lines
-from quayside.operators.ranking import bucketed_running
+from quayside.operators.ranking import bucketed_running, even_blocks
 
 
-def deplete_stock(purchase_lines: DataFrame, products: DataFrame, bucket_orders: int = 1 << 16) -> DataFrame:
+def deplete_stock(purchase_lines: DataFrame, products: DataFrame, block_lines: int = 1 << 16) -> DataFrame:
     """Stock left after each sale line, floored at zero, whatever the order status.
 
     The floored recurrence s_i = max(0, s_{i-1} - q_i) has the closed form
     (S - C_i) + max(0, max_{j<=i} C_j - S) with C the running quantity sum, so
     it is a running sum plus a running maximum.  Both are computed per
-    (product, block of transaction ids) in parallel and carried across blocks,
+    (product, block of about ``block_lines`` lines) in parallel and carried across blocks,
     so a product on a large share of lines never sits in one task.
     """
     lines = distinct_lines(purchase_lines).join(
         products.select("product_id", "available_stock"), "product_id")
     lines = lines.withColumn("_q", F.coalesce(F.col("quantity"), F.lit(0)))
     order = [F.col("transaction_id"), F.col("line_no"), F.col("quantity").asc_nulls_first()]
-    block = F.floor(F.col("transaction_id") / F.lit(bucket_orders))
+    block = even_blocks(purchase_lines, "transaction_id", block_lines)
     run = bucketed_running(lines, "product_id", block, order, "_q", "_sum", "_max")
     stock = (F.col("available_stock") - F.col("_sum")) + F.greatest(F.lit(0), F.col("_max") - F.col("available_stock"))
     return run.select("transaction_id", "line_no", "product_id", "quantity", stock.cast("bigint").alias("stock_after"))

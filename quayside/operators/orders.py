@@ -8,7 +8,7 @@ reuses that partitioning instead of shuffling again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import money_text, ntz_micros
@@ -162,3 +162,30 @@ def assemble_transactions(current: DataFrame, customers: DataFrame, priced: Data
         F.col("discount").cast(MONEY).alias("discount"),
         F.coalesce("items", empty).alias("transaction_details"), *also,
     )
+
+
+def revenue_restatements(purchases: DataFrame, priced: DataFrame) -> DataFrame:
+    """How the completed orders and revenue of each order day changed with every date on which order changes arrived.
+
+    Changes are first reduced to one row for each order and date of arrival.  A
+    running minimum over these gives what was known of the order on each date,
+    and the difference to the date before goes to the order's day.  So no date
+    is ever computed from all orders again.
+    """
+    known_on = F.to_date("received_at").alias("known_on")
+    row = F.struct("transaction_status", "shipping_fee", "discount", "created_at")
+    arrived = purchases.groupBy("transaction_id", known_on).agg(F.min(F.struct(latest_change_order(purchases).alias("order"), row.alias("row"))).alias("latest"))
+    so_far = Window.partitionBy("transaction_id").orderBy("known_on")
+    known = arrived.select("transaction_id", "known_on", F.min("latest").over(so_far.rowsBetween(Window.unboundedPreceding, 0))["row"].alias("row"))
+    known = known.join(line_rollup(priced).select("transaction_id", "line_count", "subtotal"), "transaction_id", "left")
+    subtotal = F.coalesce("subtotal", F.when(F.col("line_count").isNull(), F.lit(0).cast(MONEY)))
+    total = (subtotal + F.col("row.shipping_fee") - F.col("row.discount")).cast(MONEY)
+    counted = F.when(F.col("row.transaction_status") == "Completed", F.struct(
+        F.to_date("row.created_at").alias("order_day"), F.coalesce(total, F.lit(0).cast(MONEY)).alias("revenue")))
+    changes = known.select("transaction_id", "known_on", counted.alias("now")).withColumn("before", F.lag("now").over(so_far))
+    moves = F.array(F.struct("now.order_day", F.lit(1).alias("orders"), "now.revenue"),
+                    F.struct("before.order_day", F.lit(-1).alias("orders"), (-F.col("before.revenue")).cast(MONEY).alias("revenue")))
+    daily = changes.select("known_on", F.inline(moves)).where("order_day is not null").groupBy("order_day", "known_on") \
+        .agg(F.sum("orders").alias("more"), F.sum("revenue").cast(MONEY).alias("change")).where("more != 0 or change != 0")
+    of_day = Window.partitionBy("order_day").orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("order_day", "known_on", F.sum("more").over(of_day).alias("orders"), F.sum("change").over(of_day).cast(MONEY).alias("revenue"), "change")

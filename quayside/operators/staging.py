@@ -58,25 +58,30 @@ def _reason_list(prefix: str, names: Column) -> Column:
 
 def parse_json_posts(deliveries: DataFrame) -> DataFrame:
     """Judge and parse JSON post files: file columns, status, rows, reason and ``records``."""
-    texts = F.when(F.col("body").rlike(r"\A\s*\["), F.from_json("body", "array<string>"))
-    objects = F.transform(texts, lambda t: F.try_variant_get(F.try_parse_json(t), "$", "map<string,variant>"))
-    elems = F.when(F.forall(objects, lambda o: o.isNotNull()), objects)
+    # Each step that later ones use several times is a column of its own, so that Spark computes it once a file.
+    starts = F.col("body").rlike(r"\A\s*\[")
+    read = deliveries.withColumn("_texts", F.when(starts, F.from_json("body", "array<string>")))
+    read = read.withColumn("_objects", F.transform("_texts", lambda t: F.try_variant_get(F.try_parse_json(t), "$", "map<string,variant>")))
+    read = read.withColumn("_elems", F.when(F.forall("_objects", lambda o: o.isNotNull()), F.col("_objects")))
+    texts, elems = F.col("_texts"), F.col("_elems")
     keys = F.array_distinct(F.flatten(F.transform(elems, F.map_keys)))
-    missing = F.filter(F.array(*[F.lit(k) for k in POST_KEYS]), lambda k: ~F.array_contains(keys, k))
+    read = read.withColumn("_missing", F.array_except(F.array(*[F.lit(k) for k in POST_KEYS]), keys))
+    missing = F.col("_missing")
 
     def ill_typed(key: str) -> Column:
         allowed = [F.lit(t) for t in _JSON_TYPES[key]]
         return F.exists(elems, lambda e: F.map_contains_key(e, F.lit(key))
                         & ~F.schema_of_variant(e[key]).isin(*allowed))
-    bad_types = F.array_compact(F.array(*[F.when(ill_typed(k), F.lit(k)) for k in POST_KEYS]))
+    read = read.withColumn("_bad_types", F.array_compact(F.array(*[F.when(ill_typed(k), F.lit(k)) for k in POST_KEYS])))
+    bad_types = F.col("_bad_types")
     records = F.transform(elems, lambda e: F.struct(*[
         F.try_variant_get(F.try_element_at(e, F.lit(k)), "$", _JSON_CASTS[k]).alias(c)
         for k, c in zip(POST_KEYS, POST_COLUMNS)]))
     empty = F.length("body") == 0
-    judged = deliveries.select(
+    judged = read.select(
         *[c for c in DELIVERY_COLUMNS if c != "body"],
         F.when(empty, "empty")
-         .when(texts.isNull(), F.when(F.col("body").rlike(r"\A\s*\["), "malformed JSON").otherwise("not a JSON array of objects"))
+         .when(texts.isNull(), F.when(starts, "malformed JSON").otherwise("not a JSON array of objects"))
          .when(elems.isNull(), "not a JSON array of objects")
          .when(~F.col("body").rlike(r"\]\s*$"), "text after the JSON array")
          .when(F.size(elems) == 0, "empty JSON array")

@@ -62,6 +62,11 @@ def assemble_transactions(spark: SparkSession, folder: str, also: tuple[str, ...
     return orders.assemble_transactions(_current(spark, folder), customers, _priced(spark, folder), also)
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Why a day's revenue differs from the figure first reported: each date on which late changes altered it."""
+    return orders.revenue_restatements(read_table(spark, folder, "purchases"), _priced(spark, folder))
+
+
 def deplete_stock(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.deplete_stock(read_table(spark, folder, "purchase_lines"), read_table(spark, folder, "products"))
 

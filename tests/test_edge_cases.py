@@ -62,13 +62,13 @@ def test_money_text(spark):
         ["297.8", "1159.0", "4.05", "12345678.9", "-35.0"]
 
 
-@pytest.mark.parametrize("bucket_orders", [1, 2, 1 << 16])
-def test_stock_floors_at_zero_in_any_block_size(spark, bucket_orders):
+@pytest.mark.parametrize("block_lines", [1, 2, 1 << 16])
+def test_stock_floors_at_zero_in_any_block_size(spark, block_lines):
     lines = spark.createDataFrame([(1, 1, 10, 4), (2, 1, 10, 5), (3, 1, 10, 1), (4, 1, 10, None)], LINE_SCHEMA)
     products = spark.createDataFrame([(10, "Gizmo", None, Decimal("10.00"), 6, "Toys")], PRODUCT_SCHEMA)
-    out = inventory.deplete_stock(lines, products, bucket_orders).orderBy("transaction_id").collect()
+    out = inventory.deplete_stock(lines, products, block_lines).orderBy("transaction_id").collect()
     assert [r.stock_after for r in out] == [2, 0, 0, 0]
-    alert = inventory.stockout_alerts(inventory.deplete_stock(lines, products, bucket_orders), products).collect()
+    alert = inventory.stockout_alerts(inventory.deplete_stock(lines, products, block_lines), products).collect()
     assert (alert[0].first_zero_transaction_id, alert[0].units_ordered, alert[0].units_short) == (2, 10, 4)
 
 
@@ -209,3 +209,41 @@ def test_demand_forecast_is_no_worse_than_the_plain_mean(spark, sf_dir):
     errors = found.join(plain, "product_id", "left").agg(F.sum(F.abs(F.col("forecast") - F.col("units"))),
                                                          F.sum(F.abs(F.coalesce("plain", F.lit(0)) - F.col("units")))).first()
     assert errors[0] <= 1.05 * errors[1]
+
+
+def test_blocks_are_even_however_far_apart_the_values_are(spark):
+    from quayside.operators.ranking import even_blocks
+
+    clustered = F.when(F.col("id") < 9000, F.col("id")).otherwise(F.col("id") * 1_000_000_000_000)
+    for ids in (F.col("id"), F.col("id") * 1_000_000_000, clustered):
+        rows = spark.range(10_000).select(ids.alias("v"))
+        blocks = rows.groupBy(even_blocks(rows, "v", 100).alias("b")).agg(F.count("v").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).orderBy("b").collect()
+        assert 60 <= len(blocks) <= 200 and max(row.n for row in blocks) <= 250
+        assert all(one.high < other.low for one, other in zip(blocks, blocks[1:]))
+
+
+def test_restated_revenue_is_what_was_known_on_each_date(spark, sf_dir, odd_dir):
+    from quayside.operators import orders
+    from quayside.sources.tables import read_table
+
+    for folder in (sf_dir, odd_dir):
+        purchases = read_table(spark, folder, "purchases")
+        priced = orders.price_lines(read_table(spark, folder, "purchase_lines"), read_table(spark, folder, "products")).cache()
+        found = orders.revenue_restatements(purchases, priced).collect()
+        assert len({(row.order_day, row.known_on) for row in found}) == len(found)
+        dates = sorted({row.known_on for row in found})
+        for date in (dates[3], dates[len(dates) // 2], dates[-1]):
+            current = orders.current_orders(purchases.where(F.to_date("received_at") <= F.lit(date)))
+            done = current.where("transaction_status = 'Completed'").select("transaction_id", F.to_date("created_at").alias("day"))
+            want = {row.day: (row.n, row.revenue) for row in orders.order_totals(current, priced).join(done, "transaction_id").groupBy("day")
+                    .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("total_amount"), F.lit(0)).alias("revenue")).collect()}
+            got = {row.order_day: (row.orders, row.revenue) for row in sorted(found, key=lambda row: row.known_on) if row.known_on <= date}
+            assert {day: value for day, value in got.items() if value[0]} == want
+
+
+def test_product_names_have_one_capital(spark, sf_dir):
+    from quayside.plans.mart import capitalize_products
+
+    names = {row.product_id: row.product_name for row in spark.read.parquet(f"{sf_dir}/products.parquet").collect()}
+    got = capitalize_products(spark, sf_dir).select("product_id", "product_name").collect()
+    assert len(got) == len(names) and all(row.product_name == names[row.product_id].strip().capitalize() for row in got)

@@ -216,3 +216,14 @@ def test_a_busy_hour_is_written_by_many_tasks_and_quiet_hours_by_few(spark, tmp_
     tasks = {hour: {name.split("-")[1] for name in os.listdir(tmp_path / "out" / hour) if name.startswith("part")} for hour in os.listdir(tmp_path / "out") if "=" in hour}
     assert len(tasks["hour=2026-01-01_00"]) >= 5
     assert len(set().union(*tasks.values())) <= 1 + (160 + 24) // exports.FILES_PER_TASK
+
+
+def test_continuous_ingest_stages_what_is_there_and_stops(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
+    for feed in ingest.FEEDS:
+        os.makedirs(f"{landing}/{feed}")
+    _land(spark, landing, {k: JSON_CASES[k] for k in (1, 2, 8)}, "json")
+    _land(spark, landing, TXT_CASES, "txt")
+    found = {r.feed: r for r in ingest.ingest_continuous(spark, landing, root, interval="1 second", duration_s=120, stop_when_idle=True).collect()}
+    assert (found["json"].accepted, found["json"].rejected, found["json"].rows_staged) == (2, 1, 4)
+    assert (found["txt"].deliveries, found["txt"].rows_staged, found["csv"].deliveries) == (6, 4, 0) and not spark.streams.active
