@@ -32,7 +32,7 @@ from quayside.llm.bloom import bloom_filter, may_be_among
 from quayside.llm.columns import free_names
 from quayside.llm.words import LOWER, mixed, sequence_hashes, split_words, text_slices
 from quayside.operators.graphs import connected_components
-from quayside.session import materialize, materialize_packed
+from quayside.session import materialize_packed
 
 SIGNATURE = 64
 TREES = 12
@@ -206,9 +206,12 @@ def candidate_groups(sets: DataFrame, percent: int, trees: int = TREES, depths:
     # Blocks of few sets are compared however long these are.
     parts = F.ceil(F.greatest(F.col("size") / BLOCK, F.least(F.col("shingles") / BLOCK_SHINGLES, F.col("size") / 12)))
     for depth, below in zip(depths, (*depths[1:], None)):
-        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.sum("set.n").alias("shingles"),
-                                         F.min("set.label").alias("least"), F.max("set.label").alias("most")).where("least != most")
-        members = materialize_packed(rows.join(nodes.select("node", "size", parts.alias("parts")), "node"))
+        nodes = materialize_packed(
+            rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.sum("set.n").alias("shingles"), F.min("set.label").alias("least"),
+                                     F.max("set.label").alias("most")).where("least != most").select("node", "size", parts.alias("parts")))
+        # Most sets are alone in their nodes; the filter keeps them out of the shuffle.
+        shared_nodes = may_be_among(bloom_filter(nodes.select("node")), F.col("node"))
+        members = materialize_packed(rows.where(shared_nodes).join(nodes, "node"))
         dealt = F.pmod(F.xxhash64("set.key", "node"), F.col("parts"))
         if shared:
             in_all = F.pmod(F.xxhash64("node", "set.key"), F.ceil(F.col("size") / shared)) == 0
@@ -219,8 +222,9 @@ def candidate_groups(sets: DataFrame, percent: int, trees: int = TREES, depths:
         if below is None or going.isEmpty():
             break
         # Each set's signature is fetched once, for all the nodes it is in.
-        nodes_of = going.groupBy("key").agg(F.collect_list(F.struct("tree", "node")).alias("nodes"))
-        rows = branch(nodes_of.join(sets, "key").select("*", F.inline("nodes")), depth, below)
+        nodes_of = materialize_packed(going.groupBy("key").agg(F.collect_list(F.struct("tree", "node")).alias("nodes")))
+        signatures = sets.where(may_be_among(bloom_filter(nodes_of.select("key")), F.col("key")))
+        rows = branch(materialize_packed(nodes_of.join(signatures, "key")).select("*", F.inline("nodes")), depth, below)
     groups = found[0]
     for more in found[1:]:
         groups = groups.unionByName(more)
@@ -244,6 +248,13 @@ def _labels(links: DataFrame) -> DataFrame:
     return materialize_packed(connected_components(ends, links).withColumnRenamed("v", "key"))
 
 
+def _relabelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give the sets that ``labels`` names their label there; the others, mostly the greater part, aren't moved."""
+    linked = may_be_among(bloom_filter(labels.select("key")), F.col("key"))
+    named = sets.where(linked).withColumnRenamed("label", "own").join(labels, "key", "left").withColumn("label", F.coalesce("label", "own"))
+    return sets.where(~linked).unionByName(materialize_packed(named.drop("own")))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """For each row its ``id``, ``key`` (see :func:`row_key`), ``n_shingles`` and ``group``.
 
@@ -259,8 +270,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                        .select("digest", "set.*"))
     plain = sets.drop("id", "digest").withColumn("label", F.col("key"))
     links = _confirmed(rows, candidate_groups(plain, percent, trees=1, depths=DEPTHS[:1], shared=SHARED), shingle, percent)
-    families = plain.drop("label").join(_labels(links), "key", "left").withColumn("label", F.coalesce("label", "key"))
-    links = links.unionByName(_confirmed(rows, candidate_groups(materialize(families), percent), shingle, percent))
+    families = _relabelled(plain, _labels(links))
+    links = links.unionByName(_confirmed(rows, candidate_groups(families, percent), shingle, percent))
 
     labelled = sets.select("digest", "key", "id").join(_labels(links), "key", "left") \
         .select("digest", "id", F.coalesce("label", "key").alias("label"))
