@@ -178,18 +178,21 @@ def validate_landed_files(deliveries: DataFrame) -> DataFrame:
 
 
 def history_paths(reports: DataFrame, history_dir: str) -> DataFrame:
-    """Where each accepted delivery of the staging reports lies, or will lie, in the history folder.
+    """Where each accepted delivery of the staging reports is to lie in the history folder.
 
     The first delivery of a name keeps it.  Later ones get their id in front,
     so nothing in the folder is ever replaced.  ``reports`` has the ``batch``
     that staged each delivery.
     """
-    name = file_name(F.col("file_path"))
-    earlier = Window.partitionBy(name).orderBy("batch", "feed", "file_id")
-    again = F.row_number().over(earlier) > 1
-    target = F.when(again, F.concat(F.hex("file_id"), F.lit("_"), name)).otherwise(name)
+    earlier = Window.partitionBy(file_name(F.col("file_path"))).orderBy("batch", "feed", "file_id")
     return reports.where(F.col("status") == "accepted").select(
-        "file_id", "feed", "file_path", F.concat(F.lit(history_dir.rstrip("/") + "/"), target).alias("history_path"))
+        "file_id", "feed", "file_path", history_path(history_dir, F.row_number().over(earlier) > 1).alias("history_path"))
+
+
+def history_path(history_dir: str, again: Column) -> Column:
+    """A delivery's path in the history folder; where its name comes ``again``, with its id in front."""
+    name = file_name(F.col("file_path"))
+    return F.concat(F.lit(history_dir.rstrip("/") + "/"), F.when(again, F.concat(F.hex("file_id"), F.lit("_"), name)).otherwise(name))
 
 
 def redelivered_files(deliveries: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import staging
@@ -227,3 +228,35 @@ def test_continuous_ingest_stages_what_is_there_and_stops(spark, tmp_path):
     found = {r.feed: r for r in ingest.ingest_continuous(spark, landing, root, interval="1 second", duration_s=120, stop_when_idle=True).collect()}
     assert (found["json"].accepted, found["json"].rejected, found["json"].rows_staged) == (2, 1, 4)
     assert (found["txt"].deliveries, found["txt"].rows_staged, found["csv"].deliveries) == (6, 4, 0) and not spark.streams.active
+
+
+def test_a_pass_reads_reports_only_since_the_last_note(spark, tmp_path, monkeypatch):
+    landing, root, history = (str(tmp_path / part) for part in ("landing", "out", "history"))
+    os.makedirs(f"{landing}/json")
+
+    def deliver(name: str, body: str) -> None:
+        with open(f"{landing}/json/{name}", "w", encoding="utf-8") as out:
+            out.write(body)
+
+    deliver("bad.json", "no json")
+    for number in range(3):
+        deliver(f"{number}.json", GOOD_JSON)
+        ingest.stage_landing_folder(spark, landing, root, history, ["json"])
+    known, number = ingest._earlier_passes(spark, root, "json")
+    assert number == 3 and [row.file_path.rpartition("/")[2] for row in known.collect()] == ["bad.json"]
+
+    # A pass that stops before it moves anything leaves that to the next one, in which the same name comes again.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ingest, "move_files", lambda *_: 1 / 0)
+        deliver("3.json", GOOD_JSON)
+        with pytest.raises(ZeroDivisionError):
+            ingest.stage_landing_folder(spark, landing, root, history, ["json"])
+    os.makedirs(f"{landing}/json/later")
+    deliver("later/3.json", GOOD_JSON + "\n")
+    deliver("later/0.json", GOOD_JSON + "\n\n")
+    ingest.stage_landing_folder(spark, landing, root, history, ["json"])
+    moved = {row.file_path.rpartition("/json/")[2]: row.history_path for row in ingest.landing_history(spark, root).collect()}
+    assert set(moved) == {"0.json", "1.json", "2.json", "3.json", "later/3.json", "later/0.json"}
+    assert all(os.path.exists(path.removeprefix("file:")) for path in moved.values()) and len(set(moved.values())) == 6
+    assert moved["3.json"].endswith("/history/3.json") and moved["later/3.json"].endswith("_3.json")
+    assert spark.read.parquet(f"{root}/staged/json").count() == 12
