@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import similarity
 from quayside.plans import graphs, learning, mining, orders, posts
 
 
@@ -122,6 +123,21 @@ def test_near_duplicate_clusters_against_all_pairs(spark, sf_dir):
     assert all(len(v) == 1 for v in by_set.values())
 
 
+def test_near_copies_are_found_among_many_texts_of_one_template(spark):
+    # Made-up notices: three in five shingles are the template's, so that buckets hold many unrelated texts.
+    draw = np.random.default_rng(4)
+    template = " ".join(f"notice{k}" for k in range(60))
+    rows = []
+    for number in range(3000):
+        own = [f"w{word}" for word in draw.integers(0, 10 ** 9, 38)]
+        rows += [(f"{number:04d}a", f"{template} {' '.join(own)}"), (f"{number:04d}b", f"{template} {' '.join(own[:-4])} other ending")]
+    docs = spark.createDataFrame(rows, "id string, content string").repartition(8)
+    found = dict(similarity.near_duplicate_clusters(docs, "id", "content").collect())
+    assert len(found) == len(rows)
+    together = sum(found[f"{number:04d}a"] == found[f"{number:04d}b"] == f"{number:04d}a" for number in range(3000))
+    assert together >= 0.98 * 3000
+
+
 def test_kmeans_laws(spark, sf_dir):
     out = learning.customer_segments_kmeans(spark, sf_dir).collect()
     measures = {r.customer_id: r for r in orders.rfm_segments(spark, sf_dir).collect()}
