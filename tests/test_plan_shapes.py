@@ -1,7 +1,9 @@
 """Physical-plan guards: no cartesian products, no Python evaluation, pruned scans, shared partitioning."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from quayside.operators import similarity
 from quayside.plans import customers, landing, orders, posts, quality
 
 JOBS = [orders.order_totals, orders.assemble_transactions, orders.deplete_stock, orders.customer_purchase_gaps,
@@ -39,3 +41,8 @@ def test_exported_orders_read_the_change_log_once(spark, sf_dir):
     from quayside.plans import exports
     plan = plan_text(exports._order_rows(spark, sf_dir))
     assert plan.count("purchases.parquet") == 1
+
+
+def test_each_post_is_split_into_words_once(spark):
+    docs = spark.range(1).select("id", F.col("id").cast("string").alias("content"))
+    assert plan_text(similarity.hashed_shingles(docs, "id", "content")).count("split(") == 1
