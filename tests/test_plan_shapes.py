@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import similarity
+from quayside.operators import similarity, staging
 from quayside.plans import customers, landing, orders, posts, quality
 
 JOBS = [orders.order_totals, orders.assemble_transactions, orders.deplete_stock, orders.customer_purchase_gaps,
@@ -46,3 +46,10 @@ def test_exported_orders_read_the_change_log_once(spark, sf_dir):
 def test_each_post_is_split_into_words_once(spark):
     docs = spark.range(1).select("id", F.col("id").cast("string").alias("content"))
     assert plan_text(similarity.hashed_shingles(docs, "id", "content")).count("split(") == 1
+
+
+def test_each_file_is_cut_into_records_once(spark):
+    files = spark.range(1).select(F.col("id").alias("file_id"), F.lit("txt").alias("feed"), F.lit("/a").alias("file_path"), F.current_timestamp().alias("landed_at"),
+                                  F.lit(1).alias("size_bytes"), F.col("id").cast("string").alias("body"))
+    plan = plan_text(staging.staged_rows(staging.parse_feed(files, "txt")))
+    assert plan.count("regexp_extract_all(body") == 1
