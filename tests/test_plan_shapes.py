@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import similarity, staging
-from quayside.plans import customers, landing, orders, posts, quality
+from quayside.plans import customers, landing, mining, orders, posts, quality
 
 JOBS = [orders.order_totals, orders.assemble_transactions, orders.deplete_stock, orders.customer_purchase_gaps,
         orders.daily_revenue_by_category, orders.category_product_rank, customers.current_customers,
@@ -53,3 +53,12 @@ def test_each_file_is_cut_into_records_once(spark):
                                   F.lit(1).alias("size_bytes"), F.col("id").cast("string").alias("body"))
     plan = plan_text(staging.staged_rows(staging.parse_feed(files, "txt")))
     assert plan.count("regexp_extract_all(body") == 1
+
+
+def test_order_lines_are_shuffled_before_repeats_are_dropped(spark, sf_dir):
+    above = plan_text(mining._baskets(spark, sf_dir)).partition("purchase_lines.parquet")[0]
+    assert "Aggregate" not in above.rpartition("Exchange")[2]
+
+
+def test_buyers_need_no_sketch_for_each_product(spark, sf_dir):
+    assert "approx_count_distinct" not in plan_text(orders.approx_distinct_buyers_by_product(spark, sf_dir))
