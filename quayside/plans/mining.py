@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import mining
-from quayside.plans.orders import _current
+from quayside.operators.orders import current_orders
+from quayside.session import partition_together
 from quayside.sources.tables import read_table
 
 
 def _baskets(spark: SparkSession, folder: str) -> DataFrame:
-    return mining.baskets(_current(spark, folder), read_table(spark, folder, "purchase_lines"))
+    purchases, lines = partition_together("transaction_id", *(read_table(spark, folder, name) for name in ("purchases", "purchase_lines")))
+    return mining.baskets(current_orders(purchases), lines)
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
