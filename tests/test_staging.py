@@ -260,3 +260,18 @@ def test_a_pass_reads_reports_only_since_the_last_note(spark, tmp_path, monkeypa
     assert all(os.path.exists(path.removeprefix("file:")) for path in moved.values()) and len(set(moved.values())) == 6
     assert moved["3.json"].endswith("/history/3.json") and moved["later/3.json"].endswith("_3.json")
     assert spark.read.parquet(f"{root}/staged/json").count() == 12
+
+
+def test_one_task_lists_many_folders(spark, tmp_path):
+    from quayside.sources.landing import list_feed_dir
+    for number in range(100):
+        (tmp_path / f"json/{number}").mkdir(parents=True)
+        (tmp_path / f"json/{number}/a.json").write_text("[]" if number else "")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list a feed")
+    files = list_feed_dir(spark, str(tmp_path / "json"), "json")
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
+    assert files.count() == 100
