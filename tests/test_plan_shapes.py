@@ -62,3 +62,16 @@ def test_order_lines_are_shuffled_before_repeats_are_dropped(spark, sf_dir):
 
 def test_buyers_need_no_sketch_for_each_product(spark, sf_dir):
     assert "approx_count_distinct" not in plan_text(orders.approx_distinct_buyers_by_product(spark, sf_dir))
+
+
+def test_order_references_are_checked_in_tasks_of_bounded_rows(spark, tmp_path):
+    for name, columns in {"purchases": orders.orders.CURRENT_ORDER_COLUMNS + ["received_at"], "purchase_lines": ["transaction_id", "product_id"],
+                          "products": ["product_id"], "customer_profiles": ["customer_id"]}.items():
+        rows = 400_000 if name == "purchase_lines" else 10
+        kinds = {c: "timestamp_ntz" if c.endswith("_at") else "bigint" if c.endswith("_id") else "string" for c in columns}
+        spark.range(rows).select(*[(F.col("id") if kind == "bigint" else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()]) \
+            .write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (orders.orphan_references_report, mining._baskets):
+        plan = plan_text(job(spark, str(tmp_path)))
+        assert "hashpartitioning(transaction_id#" in plan and ", 7), REPARTITION_BY_NUM" in plan
+        assert "Aggregate" not in plan.partition("purchase_lines.parquet")[0].rpartition("Exchange")[2]
