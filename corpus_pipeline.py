@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import benchmark_leaks, bpe, near_duplicates, quality_rules, repeated_passages
-from quayside.session import run_dir, ship_package
+from quayside.session import run_dir, setting, ship_package
 from quayside.sources.tables import read_table
 
 
+# Texts that go to Python at once.  Spark's default of 10,000 takes tens of megabytes, several times over, in each task.
+BATCH_TEXTS = "1000"
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the weighted quality rules reject."""
     ship_package(spark)
@@ -66,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a folder; the result of each is kept below the shared folder."""
     folder = run_dir(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
     return docs
