@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -27,8 +29,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from quayside.llm.columns import with_column
 
-KEPT_WORDS = 400_000
-KEPT_PAIRS = 1 << 18
+# Each Python worker of an executor has tables of its own: of at most twice as many runs and words, and eight bytes for each pair.
+KEPT_WORDS = 60_000
+KEPT_PAIRS = 1_000_003
 
 
 def byte_letters() -> list[str]:
@@ -47,7 +50,16 @@ class PairTable:
     def __init__(self, parts: dict[int, tuple[int, int]]) -> None:
         self.parts = parts
         self.merged = {pair: token for token, pair in parts.items()}
-        self.compatible = lru_cache(KEPT_PAIRS)(self._compatible)
+        self.known = array("q", [-1]) * KEPT_PAIRS
+
+    def compatible(self, left: int, right: int) -> bool:
+        """Whether the tokens can be neighbours.  Each pair has one place for its answer, which the latest pair there takes."""
+        pair = left << 31 | right
+        place = pair % KEPT_PAIRS
+        known = self.known[place]
+        if known >> 1 != pair:
+            self.known[place] = known = pair << 1 | self._compatible(left, right)
+        return known & 1 == 1
 
     def _compatible(self, left: int, right: int) -> bool:
         """Undo the latest merges at the seam; the pair is impossible if an earlier merge would have joined it.
@@ -70,11 +82,33 @@ class PairTable:
                 return True
 
 
-class WordEncoder(dict):
-    """Maps a lower-cased run of text without white space to its token numbers, as 32-bit integers in bytes."""
+class Recent(dict):
+    """Results of a function, for the latest arguments.
 
-    def __init__(self, config: dict) -> None:
+    Once full it starts anew, and takes back from the results before those that
+    are asked for again; so common arguments always stay.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
         super().__init__()
+        self.compute, self.before = compute, {}
+
+    def __missing__(self, asked: str) -> bytes:
+        found = self.before.get(asked)
+        if found is None:
+            found = self.compute(asked)
+        if len(self) >= KEPT_WORDS:
+            self.before = dict(self)
+            self.clear()
+        self[asked] = found
+        return found
+
+
+class WordEncoder:
+    """Token numbers, as 32-bit integers in bytes, of lower-cased ``runs`` of text without white space, and of their ``words``."""
+
+    def __init__(self, config: dict) -> None:
+        self.runs, self.words = Recent(self._encode_run), Recent(self._encode_word)
         model, suffix = config["model"], config["model"]["end_of_word_suffix"]
         vocabulary = model["vocab"]
         self.pattern = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
@@ -98,12 +132,11 @@ class WordEncoder(dict):
         """Mark the last byte of a word: its symbol lies 256 higher."""
         return symbols[:-1] + chr(256 + ord(symbols[-1]))
 
-    def __missing__(self, run: str) -> bytes:
-        numbers = [number for piece in self.pattern.findall(run) for number in self.encode_word(piece.encode())]
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[run] = found = np.array(numbers, np.int32).tobytes()
-        return found
+    def _encode_run(self, run: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.pattern.findall(run)))
+
+    def _encode_word(self, word: str) -> bytes:
+        return array("i", self.encode_word(word.encode())).tobytes()
 
     def encode_word(self, word: bytes) -> list[int]:
         """Token numbers of one word."""
@@ -158,7 +191,7 @@ class Coder:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         text = text.lower()
         runs = self.spaces.split(text) if self.odd_controls.search(text) else text.split()
-        return b"".join(map(self.words.__getitem__, runs))
+        return b"".join(map(self.words.runs.__getitem__, runs))
 
     def decode(self, numbers: np.ndarray) -> bytes:
         """The tokens' texts, joined by spaces, copied from one table of all tokens by their offsets."""

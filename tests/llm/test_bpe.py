@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 import tokenizers
 
+from quayside.llm import bpe
 from quayside.llm.bpe import Coder, Tokenizer
 from tests.llm.conftest import prose
 
@@ -31,6 +32,19 @@ def test_numbers_and_decoded_text_equal_the_tokenizers_library(path):
         assert coder.decode(got).decode() == other.decode(want, skip_special_tokens=False)
 
 
+def test_memory_stays_bounded_however_many_words_differ(path, monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 50)
+    with open(path, encoding="utf-8") as file:
+        coder = Coder(file.read())
+    text = " ".join(f"word{number % 700}x, the" for number in range(3000))
+    other = tokenizers.Tokenizer.from_file(path)
+    other.no_truncation()
+    assert np.frombuffer(coder.encode(text), np.int32).tolist() == other.encode(text, add_special_tokens=False).ids
+    for recent in (coder.words.runs, coder.words.words):
+        assert len(recent) <= 50 and len(recent.before) <= 50
+    assert "the" in coder.words.runs or "the" in coder.words.runs.before
+
+
 def test_odd_rows(spark, path, odd_docs, no_docs):
     coder = Tokenizer(spark, path)
     found = coder.decode(coder.encode(odd_docs, result="key"), numbers="key", result="back")
