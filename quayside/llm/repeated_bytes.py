@@ -258,6 +258,26 @@ def repeated_windows(suffixes: list[bytes], prefixes: np.ndarray, befores: list[
     return found
 
 
+_FOUND = "key bigint, found array<struct<first: bigint, windows: bigint>>"
+
+
+def _by_text(keys: np.ndarray, firsts: np.ndarray, windows: np.ndarray) -> pa.Table:
+    """One row for each text, with its stretches of windows in order; those that touch or overlap are joined."""
+    order = np.lexsort((firsts, keys))
+    keys, firsts, ends = keys[order], firsts[order], (firsts + windows)[order]
+    new_text = np.append(len(keys) > 0, keys[1:] != keys[:-1])[:len(keys)]
+    # Each text's places lie beyond those of the one before, so that the furthest end so far is the text's own.
+    shift = np.cumsum(new_text) * (int(ends.max(initial=0)) + 1)
+    furthest = np.maximum.accumulate(ends + shift)
+    new = new_text.copy()
+    new[1:] |= firsts[1:] + shift[1:] > furthest[:-1]
+    begin = np.flatnonzero(new)
+    last = np.append(begin[1:], len(keys))[:len(begin)] - 1
+    spans = pa.StructArray.from_arrays([pa.array(firsts[begin]), pa.array(furthest[last] - shift[last] - firsts[begin])], ["first", "windows"])
+    texts = np.flatnonzero(new_text[begin])
+    return pa.table({"key": pa.array(keys[begin[texts]]), "found": pa.ListArray.from_arrays(pa.array(np.append(texts, len(begin)), pa.int32()), spans)})
+
+
 def _merge(length: int):
     def merge(shard: pa.Table) -> pa.Table:
         runs, all_befores, all_numbers, known = [], [], [], [np.zeros((0, 3), np.int64)]
@@ -285,8 +305,7 @@ def _merge(length: int):
         found = repeated_windows([flat[k] for k in merged.tolist()], np.array(prefixes, np.int64), [befores[k] for k in merged.tolist()], numbers[:, 2], length)
         edges = np.diff(found.astype(np.int8), axis=1, prepend=0, append=0)
         (piece, first), (_, beyond) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-        keys, firsts, windows = np.concatenate([*known, np.stack([numbers[piece, 0], numbers[piece, 1] + first, beyond - first], 1)]).T
-        return pa.table({"key": pa.array(keys), "first": pa.array(firsts), "windows": pa.array(windows)})
+        return _by_text(*np.concatenate([*known, np.stack([numbers[piece, 0], numbers[piece, 1] + first, beyond - first], 1)]).T)
 
     return merge
 
@@ -347,7 +366,7 @@ def without_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     firsts = rows.groupBy(key).agg(F.min(order).alias(first), F.count(F.lit(1)).alias(copies))
     runs = rows.join(firsts, key, "left").join(of_texts, key, "left") \
         .mapInArrow(_cut((order, first, key, seeds, text), length, frequent, 1 + size // SHARD_BYTES), _RUN)
-    repeats = runs.groupBy("shard").applyInArrow(_merge(length), "key bigint, first bigint, windows bigint") \
-        .groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("first", "windows")).alias(found))
+    repeats = runs.groupBy("shard").applyInArrow(_merge(length), _FOUND) \
+        .groupBy(F.col("key").alias(key)).agg(F.flatten(F.collect_list("found")).alias(found))
     return rows.join(firsts, key, "left").join(repeats, key, "left").select(
         *(name for name in docs.columns if name != result), _without(length)(F.col(text), F.col(copies), F.col(found)).alias(result))

@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+
 from quayside.llm import repeated_bytes
 from quayside.llm.repeated_bytes import common_prefix, merge_runs, without_repeated_bytes
 from tests.llm.conftest import prose
@@ -78,3 +80,12 @@ def test_odd_rows(odd_docs, no_docs):
     assert rows[0].key.n_bytes == 0 and rows[4].key.n_removed == rows[5].key.n_removed == rows[4].key.n_bytes
     assert rows[6].key.n_removed == 0 and bytes(rows[7].key.left).decode() == rows[7].text
     assert without_repeated_bytes(no_docs).count() == 0
+
+
+def test_a_shard_returns_one_row_for_each_text():
+    windows = [(0, bytes([k]) * repeated_bytes.DIGEST_BYTES, b"", 1, key, k) for key in (7, 8) for k in range(60) if k != 30]
+    alone = [(0, b"\xff" * repeated_bytes.DIGEST_BYTES, b"", 1, 9, 0)]
+    runs = pa.Table.from_batches([repeated_bytes._sorted_runs(windows[:59] + alone), repeated_bytes._sorted_runs(windows[59:])])
+    stretches = [{"first": 0, "windows": 30}, {"first": 31, "windows": 29}]
+    assert repeated_bytes._merge(200)(runs).to_pylist() == [{"key": 7, "found": stretches}, {"key": 8, "found": stretches}]
+    assert repeated_bytes._merge(200)(pa.Table.from_batches([repeated_bytes._sorted_runs(alone)])).num_rows == 0
