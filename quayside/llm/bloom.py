@@ -18,7 +18,7 @@ def _bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """The filter's block for each hash, and three bits in it."""
     scattered = mixed(hashes)
     places = (scattered[:, None] >> np.array([0, 19, 38], np.uint64)) & np.uint64(BLOCK_BITS - 1)
-    return (hashes % np.uint64(blocks)).astype(np.int64), places.astype(np.int64)
+    return hashes.view(np.int64) % blocks, places.astype(np.int64)
 
 
 def bloom_filter(hashes: DataFrame) -> Broadcast:
@@ -26,9 +26,6 @@ def bloom_filter(hashes: DataFrame) -> Broadcast:
     (name,) = hashes.columns
     blocks = min(MOST_BLOCKS, 1 + hashes.count() * HASH_BITS // BLOCK_BITS)
 
-    def block_of(values: pa.Array) -> pa.Array:
-        return pa.array((values.to_numpy().view(np.uint64) % np.uint64(blocks)).astype(np.int32))
-
     def fill(rows: pa.Table) -> pa.Table:
         block, places = _bits(rows.column(name).to_numpy().view(np.uint64), blocks)
         bits = np.zeros(BLOCK_BITS, np.uint8)
@@ -36,8 +33,9 @@ def bloom_filter(hashes: DataFrame) -> Broadcast:
         return pa.table({"block": pa.array(block[:1].astype(np.int32)), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
     full = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
-    filled = hashes.withColumn("_block", F.arrow_udf(block_of, "int")(name)).groupBy("_block").applyInArrow(fill, "block int, bits binary")
-    for row in filled.toLocalIterator():
+    filled = hashes.withColumn("_block", F.pmod(F.col(name), F.lit(blocks))).groupBy("_block").applyInArrow(fill, "block int, bits binary")
+    # In one job: an iterator would run one for each partition, one after the other, and most have no block.
+    for row in filled.collect():
         full[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return hashes.sparkSession.sparkContext.broadcast(full)
 
@@ -52,8 +50,12 @@ def passing(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def may_be_among(known: Broadcast, hashes: Column) -> Column:
-    """:func:`passing` for a column of numbers."""
+    """:func:`passing` for a column of numbers.
+
+    It is declared nondeterministic, so that Spark applies it where it stands: below
+    a ``coalesce`` it would start Python once for each of the many small partitions.
+    """
     def check(values: pa.Array) -> pa.Array:
         return pa.array(passing(known.value, values.to_numpy().view(np.uint64)))
 
-    return F.arrow_udf(check, "boolean")(hashes)
+    return F.arrow_udf(check, "boolean").asNondeterministic()(hashes)

@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from quayside.llm.bloom import bloom_filter, may_be_among
 from quayside.llm.columns import free_names
 from quayside.llm.words import LOWER, mixed, sequence_hashes, split_words, text_slices
-from quayside.operators.graphs import connected_components
+from quayside.operators.graphs import LINKS_PER_TASK, connected_components
 from quayside.session import materialize_packed
 
 SIGNATURE = 64
@@ -208,7 +208,7 @@ def candidate_groups(sets: DataFrame, percent: int, trees: int = TREES, depths:
     for depth, below in zip(depths, (*depths[1:], None)):
         nodes = materialize_packed(
             rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.sum("set.n").alias("shingles"), F.min("set.label").alias("least"),
-                                     F.max("set.label").alias("most")).where("least != most").select("node", "size", parts.alias("parts")))
+                                     F.max("set.label").alias("most")).where("least != most").select("node", "size", parts.alias("parts")), LINKS_PER_TASK)
         # Most sets are alone in their nodes; the filter keeps them out of the shuffle.
         shared_nodes = may_be_among(bloom_filter(nodes.select("node")), F.col("node"))
         members = materialize_packed(rows.where(shared_nodes).join(nodes, "node"))
@@ -233,19 +233,19 @@ def candidate_groups(sets: DataFrame, percent: int, trees: int = TREES, depths:
 
 def _confirmed(rows: DataFrame, candidates: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (``src``, ``dst``) between the members of each candidate group whose full sets are similar; ``rows`` have their texts."""
-    groups = materialize_packed(candidates.select(F.xxhash64("keys").alias("of"), F.explode("keys").alias("key")))
-    ends = materialize_packed(groups.select("key").distinct())
+    groups = materialize_packed(candidates.select(F.xxhash64("keys").alias("of"), F.explode("keys").alias("key")), LINKS_PER_TASK)
+    ends = materialize_packed(groups.select("key").distinct(), LINKS_PER_TASK)
     # Most texts aren't in any group; the filter keeps them out of the shuffle.
     texts = rows.select("key", "text").where(may_be_among(bloom_filter(ends), F.col("key")))
     full = materialize_packed(texts.join(ends, "key", "left_semi").dropDuplicates(["key"]).select("key", _full_sets(shingle)("text").alias("shingles")))
     compared = groups.join(full, "key").groupBy("of").agg(F.collect_list(F.struct("key", "shingles")).alias("sets"))
-    return materialize_packed(compared.select(F.explode(_links(percent)("sets")).alias("link")).select("link.*").distinct())
+    return materialize_packed(compared.select(F.explode(_links(percent)("sets")).alias("link")).select("link.*").distinct(), LINKS_PER_TASK)
 
 
 def _labels(links: DataFrame) -> DataFrame:
     """The group of each linked set: ``key`` and ``label``."""
     ends = links.select(F.explode(F.array("src", "dst")).alias("v"))
-    return materialize_packed(connected_components(ends, links).withColumnRenamed("v", "key"))
+    return materialize_packed(connected_components(ends, links).withColumnRenamed("v", "key"), LINKS_PER_TASK)
 
 
 def _relabelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
