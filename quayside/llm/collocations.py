@@ -1,19 +1,20 @@
 """Phrases whose words occur together far more often than apart, in each language.
 
-Most of the phrases in a corpus occur once or twice, so counting all of them
-would move more data than the corpus holds.  They are found in shards first and
-counted exactly afterwards:
-
-1. Texts are dealt into shards, and each shard counts all its phrases by hash.  A
-   phrase that is frequent over all is, in some shard, at least as frequent as
-   that shard's share of the corpus asks for.  Shards report phrases from half of
-   that on, with what they exceed it by.  These excesses add up to more than half
-   the support for every frequent phrase, so others are left out of the union.
-   This is done for words and pairs, and then for longer phrases, of which only
-   those that consist of such pairs can be frequent.
-2. All texts are read again, and the phrases of that union are counted exactly.
-   Tasks know the union from a filter of bounded size, which lets all of it pass
-   and few others; what passes is grouped by its words.
+Most of the phrases in a corpus occur once or twice, so moving the words of all
+of them would take more room than the corpus.  Phrases are counted by hash first,
+and only the frequent ones get their words back:
+
+1. Texts are dealt into shards, and each shard counts all its phrases by hash.
+   The counts, compressed, are added up over all shards.  This is done for words
+   and pairs, and then for longer phrases, of which only those that consist of
+   frequent pairs can be frequent.
+2. All texts are read again for the words of the frequent phrases.  Each text has
+   a random level, and half as many texts reach each further level.  Counts come
+   with the highest level of the texts that hold a phrase, and only texts of just
+   that level return its words.  There are one or two of these on average, however
+   frequent the phrase and however many the tasks; more only if they are copies.
+
+Phrases of a language count as equal if their 64-bit hashes are.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from hashlib import md5
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +34,9 @@ from quayside.session import materialize, materialize_packed
 
 LONGEST = 5
 SUPPORT = 100
-# Small shards keep tasks small; from some fifty times as many words on they report every phrase.
+# Small shards keep tasks small.
 SHARD_WORDS = 500_000
-GROUP_BYTES = 48 << 20
-FLUSH_PHRASES = 4_000_000
-_HASH_BITS = 48
+GROUP_BYTES = 32 << 20
 _BREAKS = byte_table((0x0A, 0x0D)) | np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
 _SEPARATORS = _BREAKS | byte_table((0x20, 0x20), (0x09, 0x09))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -79,6 +77,18 @@ def phrase_hashes(words: Words, marks: np.ndarray, longest: int, passes: Callabl
         total = total * _FACTOR + words.hashes[first + size]
 
 
+def _levels(words: Words) -> np.ndarray:
+    """A random level for each text, which depends on its words only: 0 for half of them, 1 for a quarter and so on."""
+    sums = np.append(np.uint64(0), np.cumsum(words.hashes, dtype=np.uint64))
+    scattered = mixed(np.diff(sums[words.bounds]))
+    return np.bitwise_count((scattered & -scattered) - np.uint64(1))
+
+
+def _at_level(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """One hash for a phrase and a level."""
+    return mixed(hashes + (levels.astype(np.uint64) + np.uint64(1)) * _FACTOR)
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Ordered numbers as compressed differences, byte by byte."""
     steps = np.diff(values, prepend=np.uint64(0)).astype("<u8")
@@ -90,109 +100,107 @@ def _unpacked(data: bytes, count: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
-def _local_counts(total: int, support: int, shortest: int, longest: int, known, shard_words: int, groups: int):
-    """Phrases of each shard that exceed half its share of the support, dealt into groups by hash.
+def _local_counts(shortest: int, longest: int, known, shard_words: int, groups: int):
+    """How often each phrase occurs in each shard, and the highest level of a text that holds it, dealt into groups by hash.
 
-    ``known`` is a filter of all shorter phrases that can be frequent.
+    ``known`` is a filter of all shorter phrases that are frequent.
     """
-    def reported(hashes: list[np.ndarray], size: int) -> pa.RecordBatch:
+    def counted(hashes: list[np.ndarray], levels: list[np.ndarray]) -> pa.RecordBatch:
         values = np.concatenate(hashes)
-        values.sort()
-        first = np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
-        counts = np.diff(np.append(first, len(values)))
-        passed_over = ceil(support * size / total / 2) - 1
-        often = counts > passed_over
-        values, excess = values[first[often]], np.minimum(counts[often] - passed_over, support).astype("<u4")
-        group = values // np.uint64((1 << _HASH_BITS) // groups + 1)
-        starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else group[:0].astype(np.int64)
-        rows = [(int(group[a]), b - a, _packed(values[a:b]), pa.compress(excess[a:b].tobytes(), "zstd", asbytes=True))
+        order = np.argsort(values)
+        values, first = _distinct(values[order])
+        counts = np.diff(np.append(first, len(order))).astype("<u4")
+        highest = np.maximum.reduceat(np.concatenate(levels)[order], first) if len(first) else np.zeros(0, np.uint8)
+        group = (values >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+        starts = _distinct(group)[1]
+        rows = [(int(group[a]), b - a, _packed(values[a:b]), *(pa.compress(column[a:b].tobytes(), "zstd", asbytes=True) for column in (counts, highest)))
                 for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(group)])]
-        kinds = {"part": pa.int32(), "phrases": pa.int32(), "hashes": pa.binary(), "excess": pa.binary()}
+        kinds = {"part": pa.int32(), "phrases": pa.int32(), "hashes": pa.binary(), "counts": pa.binary(), "levels": pa.binary()}
         return pa.record_batch([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds.values())], list(kinds))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, words, size = [], 0, 0
-        passes = None if known is None else lambda values, length: passing(known.value, values >> np.uint64(64 - _HASH_BITS)) if length < shortest else np.ones(len(values), bool)
+        hashes, levels, words = [], [], 0
+        passes = None if known is None else lambda values, length: passing(known.value, values) if length < shortest else np.ones(len(values), bool)
         for batch in batches:
             marks, row = _language_marks(batch.column(0)), 0
             for part in text_slices(batch.column(1)):
                 found = split_words(part, _SEPARATORS, LOWER)
-                hashes += [values >> np.uint64(64 - _HASH_BITS) for length, _, values in phrase_hashes(found, marks[row:row + len(part)], longest, passes)
-                           if length >= shortest]
-                row, words, size = row + len(part), words + len(found.start), size + len(found.data)
+                level = _levels(found)[found.text_of]
+                for length, first, values in phrase_hashes(found, marks[row:row + len(part)], longest, passes):
+                    if length >= shortest:
+                        hashes.append(values)
+                        levels.append(level[first])
+                row, words = row + len(part), words + len(found.start)
                 if words >= shard_words:
-                    yield reported(hashes, size)
-                    hashes, words, size = [], 0, 0
+                    if hashes:
+                        yield counted(hashes, levels)
+                    hashes, levels, words = [], [], 0
         if hashes:
-            yield reported(hashes, size)
+            yield counted(hashes, levels)
 
     return count
 
 
-def _union(support: int):
-    """Hashes of one group whose excesses over all shards can belong to a frequent phrase."""
-    def union(group: pa.Table) -> pa.Table:
-        values, excess = [], []
-        for count, hashes, more in zip(*(group.column(name).to_pylist() for name in ("phrases", "hashes", "excess"))):
+def _distinct(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of an ordered array, and where each starts."""
+    first = np.flatnonzero(np.append(len(ordered) > 0, ordered[1:] != ordered[:-1]))
+    return ordered[first], first
+
+
+def _frequent(support: int):
+    """The phrases of one group that are frequent over all shards."""
+    def frequent(group: pa.Table) -> pa.Table:
+        values, counts, levels = [], [], []
+        for count, hashes, often, highest in zip(*(group.column(name).to_pylist() for name in ("phrases", "hashes", "counts", "levels"))):
             values.append(_unpacked(hashes, count))
-            excess.append(np.frombuffer(pa.decompress(more, 4 * count, "zstd", asbytes=True), "<u4"))
-        values, excess = np.concatenate(values), np.concatenate(excess)
+            counts.append(np.frombuffer(pa.decompress(often, 4 * count, "zstd", asbytes=True), "<u4"))
+            levels.append(np.frombuffer(pa.decompress(highest, count, "zstd", asbytes=True), np.uint8))
+        values = np.concatenate(values)
         order = np.argsort(values)
-        values = values[order]
-        first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-        frequent = np.add.reduceat(excess[order].astype(np.int64), first) > support / 2
-        return pa.table({"hash": pa.array(values[first[frequent]].astype(np.int64))})
-
-    return union
-
-
-_COUNTS = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "occurrences": pa.int64()}
-
-
-def _exact_counts(known, longest: int):
-    """How often each phrase that passes the filter occurs in some texts; the number of all words has no phrase."""
-    def counted(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
-        languages = pa.concat_arrays([part[0] for part in parts])
-        words = np.array([len(part[2]) for part in parts])
-        offsets = np.cumsum(words) - words
-        for size in range(1, longest + 1):
-            found = [(offset + first, hashes) for offset, part in zip(offsets, parts) for length, first, hashes in part[5] if length == size]
-            if found:
-                at, hashes = (np.concatenate(column) for column in zip(*found))
-                _, one, counts = np.unique(hashes, return_index=True, return_counts=True)
-                order = np.argsort(at[one])
-                at, counts = at[one][order], counts[order]
-                phrases, rows, row = [], [], 0
-                for offset, (names, lower, start, end, text_of, _) in zip(offsets, parts):
-                    own = at[np.searchsorted(at, offset):np.searchsorted(at, offset + len(start))] - offset
-                    spans = own[:, None] + np.arange(size)
-                    phrases += [b" ".join([lower[a:b] for a, b in zip(starts, ends)]) for starts, ends in zip(start[spans].tolist(), end[spans].tolist())]
-                    rows.append(text_of[own] + row)
-                    row += len(names)
-                yield pa.record_batch([languages.take(pa.array(np.concatenate(rows))), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                       pa.array(np.full(len(at), size, np.int32)), pa.array(counts.astype(np.int64))], list(_COUNTS))
+        values, first = _distinct(values[order])
+        counts = np.add.reduceat(np.concatenate(counts)[order], first, dtype=np.int64)
+        often = counts >= support
+        values, levels = values[often], np.maximum.reduceat(np.concatenate(levels)[order], first)[often]
+        return pa.table({"hash": pa.array(values.view(np.int64)), "occurrences": pa.array(counts[often]),
+                         "source": pa.array(_at_level(values, levels).view(np.int64))})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, parts, held = Counter(), [], 0
+    return frequent
+
+
+_NAMES = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "hash": pa.int64(), "total": pa.int64()}
+
+
+def _names(known, sources, longest: int):
+    """The words of frequent phrases, from the texts that are to return them; the number of all words has no phrase.
+
+    ``known`` is a filter of the phrases, and ``sources`` one of the phrases with their levels.
+    """
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, returned = Counter(), set()
         for batch in batches:
-            names, row = batch.column(0), 0
-            marks = _language_marks(names)
+            languages, row = batch.column(0), 0
+            marks = _language_marks(languages)
             for part in text_slices(batch.column(1)):
-                own, words = names.slice(row, len(part)), split_words(part, _SEPARATORS, LOWER)
+                own, words = languages.slice(row, len(part)), split_words(part, _SEPARATORS, LOWER)
                 for name, size in zip(own.to_pylist(), np.diff(words.bounds).tolist()):
                     totals[name] += size
-                phrases = list(phrase_hashes(words, marks[row:row + len(part)], longest, lambda hashes, _: passing(known.value, hashes >> np.uint64(64 - _HASH_BITS))))
-                parts.append((own, LOWER[words.data].tobytes(), words.start, words.end, words.text_of, phrases))
-                held, row = held + sum(len(first) for _, first, _ in phrases), row + len(part)
-                if held > FLUSH_PHRASES:
-                    yield from counted(parts)
-                    parts, held = [], 0
-        if parts:
-            yield from counted(parts)
+                lower, text_of, level = LOWER[words.data].tobytes(), words.text_of, _levels(words)
+                for size, first, hashes in phrase_hashes(words, marks[row:row + len(part)], longest, lambda values, _: passing(known.value, values)):
+                    here = passing(sources.value, _at_level(hashes, level[text_of[first]]))
+                    hashes, one = np.unique(hashes[here], return_index=True)
+                    new = np.array([value not in returned for value in hashes.tolist()], bool)
+                    hashes, first = hashes[new], first[here][one[new]]
+                    if len(first):
+                        returned.update(hashes.tolist())
+                        spans = first[:, None] + np.arange(size)
+                        phrases = [b" ".join([lower[a:b] for a, b in zip(*ends)]) for ends in zip(words.start[spans].tolist(), words.end[spans].tolist())]
+                        yield pa.record_batch([own.take(pa.array(text_of[first])), pa.array(phrases, pa.binary()).cast(pa.string()),
+                                               pa.array(np.full(len(first), size, np.int32)), pa.array(hashes.view(np.int64)), pa.nulls(len(first), pa.int64())], list(_NAMES))
+                row += len(part)
         yield pa.record_batch([pa.array(list(totals), pa.string()), pa.nulls(len(totals), pa.string()), pa.array([0] * len(totals), pa.int32()),
-                               pa.array(list(totals.values()), pa.int64())], list(_COUNTS))
+                               pa.nulls(len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())], list(_NAMES))
 
-    return count
+    return names
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", language: str = "lang", longest: int = LONGEST, support: int = SUPPORT,
@@ -207,18 +215,20 @@ def frequent_phrases(docs: DataFrame, text: str = "text", language: str = "lang"
     texts = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
 
-    def union(shortest: int, longest: int, known) -> DataFrame:
-        local = texts.mapInArrow(_local_counts(max(1, total), support, shortest, longest, known, shard_words, 1 + total // GROUP_BYTES),
-                                 "part int, phrases int, hashes binary, excess binary")
-        return materialize_packed(local.groupBy("part").applyInArrow(_union(support), "hash bigint"), 1 << 20)
+    def frequent(shortest: int, longest: int, known) -> DataFrame:
+        local = texts.mapInArrow(_local_counts(shortest, longest, known, shard_words, 1 + total // GROUP_BYTES),
+                                 "part int, phrases int, hashes binary, counts binary, levels binary")
+        return materialize_packed(local.groupBy("part").applyInArrow(_frequent(support), "hash bigint, occurrences bigint, source bigint"), 1 << 20)
 
-    found = union(1, min(2, longest), None)
+    found = frequent(1, min(2, longest), None)
     if longest > 2:
-        found = found.unionByName(union(3, longest, bloom_filter(found)))
-    known = bloom_filter(found)
-    counts = texts.mapInArrow(_exact_counts(known, longest), "lang string, phrase string, words int, occurrences bigint")
-    return counts.groupBy("lang", "phrase", "words").agg(F.sum("occurrences").alias("occurrences")) \
-        .where(F.col("phrase").isNull() | (F.col("occurrences") >= support))
+        found = found.unionByName(frequent(3, longest, bloom_filter(found.select("hash"))))
+    names = _names(bloom_filter(found.select("hash")), bloom_filter(found.select("source")), longest)
+    named = texts.mapInArrow(names, "lang string, phrase string, words int, hash bigint, total bigint") \
+        .groupBy("lang", "phrase", "words", "hash").agg(F.sum("total").alias("total"))
+    # The filters let a few other phrases pass; these have no count.
+    return named.join(found, "hash", "left").select("lang", "phrase", "words", F.coalesce("occurrences", "total").alias("occurrences")) \
+        .where("occurrences IS NOT NULL")
 
 
 def _joined(words: Column, first: Column | int, count: Column | int) -> Column:

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from quayside.llm.collocations import collocations
+from quayside.llm.collocations import collocations, frequent_phrases
 
 
 def expected(rows, support, most, longest=5):
@@ -47,6 +47,30 @@ def test_phrases_equal_those_of_a_full_table(spark):
         assert sorted(tuple(row) for row in collocations(docs, support=12, most=150, shard_words=shard_words).collect()) == want
 
 
+def rows_from_python(df) -> int:
+    """Rows that Python returned in the last step of a DataFrame that has run."""
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "MapInArrow":
+            rows += node.metrics().apply("pythonNumRowsReceived").value()
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+    return rows
+
+
+def test_words_of_a_phrase_are_returned_by_few_tasks(spark):
+    draw = random.Random(4)
+    vocabulary = [f"w{k}" for k in range(1000)]
+    rows = [("en", " ".join(draw.choices(vocabulary, k=200))) for _ in range(1600)]
+    found = frequent_phrases(spark.createDataFrame(rows, "lang string, text string").repartition(16))
+    assert len(found.collect()) == 1001
+    assert 1001 <= rows_from_python(found) < 3000
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert collocations(no_docs).count() == 0
     found = collocations(odd_docs, support=3).collect()
