@@ -275,3 +275,16 @@ def test_one_task_lists_many_folders(spark, tmp_path):
     context.setLocalProperty("spark.jobGroup.id", None)
     assert stages and max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
     assert files.count() == 100
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    from quayside.sinks.staged import staged_files
+
+    landing, root = tmp_path / "landing", f"{tmp_path}/tables"
+    (landing / "txt").mkdir(parents=True)
+    for number in range(500):
+        (landing / "txt" / f"{number}.txt").write_text(",".join(staging.POST_KEYS) + f"\n{number},a,b,c,d,e,1,2,3,f\n")
+    summary = ingest.stage_landing_folder(spark, str(landing), root, f"{tmp_path}/history", ["txt"]).where("feed = 'txt'").first()
+    assert (summary.accepted, summary.rows_staged) == (500, 500)
+    assert len(os.listdir(tmp_path / "history")) >= 500 and not [name for name in os.listdir(landing / "txt") if name.endswith(".txt")]
+    assert staged_files(spark, f"{root}/staged/txt") <= 5
