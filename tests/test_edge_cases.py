@@ -239,6 +239,8 @@ def test_restated_revenue_is_what_was_known_on_each_date(spark, sf_dir, odd_dir)
                     .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("total_amount"), F.lit(0)).alias("revenue")).collect()}
             got = {row.order_day: (row.orders, row.revenue) for row in sorted(found, key=lambda row: row.known_on) if row.known_on <= date}
             assert {day: value for day, value in got.items() if value[0]} == want
+        # Spark would read it in place of the tables in all later plans.
+        priced.unpersist()
 
 
 def test_product_names_have_one_capital(spark, sf_dir):
