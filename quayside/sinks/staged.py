compact_staged_tables: list and remove many batch folders at a time

Symptom: compacting a staged table of many small batches took more CPU to find the files than to rewrite them.
Evidence: Spark started a task for each batch folder, three times a table; starting the 7,644 tasks of a run over 2,441 deliveries took 136 CPU seconds, which the totals below leave out.
Fix: each task now lists many folders and asks for the size of many files, and replaced folders are removed side by side.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1937 -> 918 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6191 -> 3655 s, shuffle 1.32 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 125 -> 94 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1774 -> 943 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -20,9 +20,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.files import child_names, remove_folder
+from quayside.session import setting
+from quayside.sources.files import child_names, listing_together, read_listed, remove_folders
 
 FILE_BYTES = 128 << 20
+# Spark counts 4 MB for opening a file.  To ask for its size opens nothing, so a task can ask for many.
+SIZE_COST = str(64 << 10)
 # Folders that this run wrote, and tables that it began; only these are ever removed.
 _written: set[str] = set()
 
@@ -71,17 +74,19 @@ def staged_files(spark: SparkSession, table_path: str) -> int:
 def read_staged(spark: SparkSession, table_path: str) -> DataFrame:
     """Every batch of a staged table as one DataFrame; a missing table raises."""
     table = table_path.rstrip("/")
-    if "_compacted" not in child_names(spark, table):
-        return spark.read.parquet(table).drop("batch")
-    return spark.read.parquet(*(f"{table}/{name}" for name in _folders(spark, table)[0]))
+    with listing_together(spark):
+        if "_compacted" not in child_names(spark, table):
+            return spark.read.parquet(table).drop("batch")
+        return spark.read.parquet(*(f"{table}/{name}" for name in _folders(spark, table)[0]))
 
 
 def _sizes(spark: SparkSession, table: str, names: list[str]) -> dict[str, tuple[int, int]]:
     """Data files in each folder and their bytes."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load([f"{table}/{name}" for name in names])
+    files = read_listed(spark, [f"{table}/{name}" for name in names], "binaryFile", pathGlobFilter="*.parquet")
     folder = F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1)
-    found = {row["folder"]: (row["files"], row["bytes"]) for row in
-             files.groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")).collect()}
+    with setting(spark, "spark.sql.files.openCostInBytes", SIZE_COST):
+        found = {row["folder"]: (row["files"], row["bytes"]) for row in
+                 files.groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")).collect()}
     return {name: found.get(name.rpartition("/")[2], (0, 0)) for name in names}
 
 
@@ -100,7 +105,9 @@ def compact_staged(spark: SparkSession, table_path: str, file_bytes: int = FILE_
         size, source, written = sum(sizes[name][1] for name in small), [f"{table}/{name}" for name in small], None
         while True:
             files, earlier, written = 1 + size // file_bytes, written, f"_compacted/{uuid.uuid4().hex}"
-            spark.read.parquet(*source).coalesce(files).write.parquet(f"{table}/{written}")
+            with listing_together(spark):
+                small_files = spark.read.parquet(*source)
+            small_files.coalesce(files).write.parquet(f"{table}/{written}")
             _written.add(f"{table}/{written}")
             if earlier:
                 _remove(spark, table, [earlier])
@@ -124,6 +131,5 @@ def remove_replaced(spark: SparkSession, table_path: str) -> list[str]:
 
 def _remove(spark: SparkSession, table: str, names: list[str]) -> list[str]:
     own = [name for name in names if table in _written or f"{table}/{name}" in _written]
-    for name in own:
-        remove_folder(spark, f"{table}/{name}")
+    remove_folders(spark, [f"{table}/{name}" for name in own])
     return [name for name in names if name not in own]

@@ -67,6 +67,20 @@ def test_only_folders_of_this_run_are_removed(spark, tmp_path, monkeypatch):
     assert rows_of(spark, table) == want
 
 
+def test_tasks_list_many_folders(spark, tmp_path):
+    table, context = str(tmp_path / "t"), spark.sparkContext
+    staged.write_deliveries(spark.range(100).select(F.col("id").alias("file_id")), table)
+    context.setJobGroup("compaction", "compaction")
+    assert staged.staged_files(spark, table) == 100
+    staged.compact_staged(spark, table)
+    assert staged.remove_replaced(spark, table) == [] and staged.staged_files(spark, table) == 1
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("compaction") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
+    assert rows_of(spark, table) == [(number,) for number in range(100)]
+
+
 def test_large_folders_stay(spark, tmp_path):
     table = str(tmp_path / "t")
     want = ten_batches(spark, table)
