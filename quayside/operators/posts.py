reconcile_post_feeds: bring equal copies of a post together first

Symptom: comparing the two feeds shuffled every post's full values twice, twelve times the size of the table.
Evidence: rows were dealt by all columns to drop repeats, so the two copies of a post met only in a second shuffle, which carried the values of both.
Fix: rows are dealt by post and values, so equal copies meet at once and only rows without an equal copy send their values on; tasks are sized by rows.
Effect: at 1 GB of input CPU 349 -> 351 s, shuffle 2.87 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 419 MB; at 6 GB of input CPU 1509 -> 1304 s, shuffle 17.64 -> 8.48 GB, spill 5.49 -> 5.93 GB, read 1.38 -> 1.38 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1074 -> 1107 MB; with hot keys, at 1 GB of input CPU 345 -> 405 s, shuffle 2.73 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 419 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import (file_hour, file_stem, hashtags, mentions, ntz_micros,
                                      parse_local_time, read_bigint)
+from quayside.session import partition_together
 
 # Canonical spellings of the social platforms, matched ignoring case and outer spaces.
 PLATFORMS = ["Twitter", "Facebook", "Instagram", "LinkedIn", "Reddit", "Twitch"]
@@ -70,14 +71,22 @@ def dedupe_posts(posts: DataFrame) -> DataFrame:
 
 
 def reconcile_post_feeds(posts: DataFrame) -> DataFrame:
-    """Classify each post as match, mismatch, conflict, json_only or txt_only."""
-    rows = posts.distinct().withColumn("source_stem", file_stem(F.col("source_file")))
-    values = F.struct(*POST_VALUES)
-    per_post = rows.groupBy("source_stem", "post_id").agg(
-        F.count_if(F.col("feed") == "json").alias("json_rows"),
-        F.count_if(F.col("feed") == "txt").alias("txt_rows"),
-        F.min_by(values, F.col("feed") != "json").alias("j"),
-        F.min_by(values, F.col("feed") != "txt").alias("t"))
+    """Classify each post as match, mismatch, conflict, json_only or txt_only.
+
+    Equal copies of a post are brought together first.  Only a row without an
+    equal one can be part of a mismatch, so only its values are sent on.
+    """
+    content = ["source_stem", "post_id", *POST_VALUES]
+    stemmed = posts.withColumn("source_stem", file_stem(F.col("source_file")))
+    (rows,) = partition_together(content, stemmed, rows_per_task=30_000)
+    # With a struct to keep, Spark groups sorted rows, and that order serves the next grouping too; hash tables would need more memory.
+    copies = rows.distinct().groupBy(*content).agg(
+        F.count_if(F.col("feed") == "json").alias("json"), F.count_if(F.col("feed") == "txt").alias("txt"),
+        F.any_value(F.struct(*POST_VALUES)).alias("values"))
+    per_post = copies.groupBy("source_stem", "post_id").agg(
+        F.sum("json").alias("json_rows"), F.sum("txt").alias("txt_rows"),
+        F.any_value(F.when((F.col("json") == 1) & (F.col("txt") == 0), F.col("values")), True).alias("j"),
+        F.any_value(F.when((F.col("json") == 0) & (F.col("txt") == 1), F.col("values")), True).alias("t"))
     differs = F.array_compact(F.array(*[
         F.when(~F.col("j." + c).eqNullSafe(F.col("t." + c)), F.lit(c)) for c in sorted(POST_VALUES)]))
     status = (F.when(F.col("json_rows") == 0, "txt_only").when(F.col("txt_rows") == 0, "json_only")

@@ -89,8 +89,8 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
-def partition_together(key: str, *tables: DataFrame, rows_per_task: int = 60_000) -> list[DataFrame]:
-    """Partition tables by ``key`` alike, so that a task gets some ``rows_per_task`` rows of each.
+def partition_together(key: str | list[str], *tables: DataFrame, rows_per_task: int = 60_000) -> list[DataFrame]:
+    """Partition tables by ``key``, one column or several, alike, so that a task gets some ``rows_per_task`` rows of each.
 
     Spark sizes tasks by bytes as stored or shuffled.  Columns of numbers take so
     few of them that one task may get many millions of rows, which need gigabytes
@@ -99,7 +99,7 @@ def partition_together(key: str, *tables: DataFrame, rows_per_task: int = 60_000
     """
     most = max(table.count() for table in tables)
     tasks = max(tables[0].sparkSession.sparkContext.defaultParallelism, -(-most // rows_per_task))
-    return [table.repartition(tasks, key) for table in tables]
+    return [table.repartition(tasks, *([key] if isinstance(key, str) else key)) for table in tables]
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

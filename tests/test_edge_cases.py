@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.text import money_text
-from quayside.operators import inventory, orders
+from quayside.operators import inventory, orders, posts
 from quayside.sinks import exports
 from quayside.sources.staged import preview, serve_previews, to_json_records
 
@@ -249,3 +249,20 @@ def test_product_names_have_one_capital(spark, sf_dir):
     names = {row.product_id: row.product_name for row in spark.read.parquet(f"{sf_dir}/products.parquet").collect()}
     got = capitalize_products(spark, sf_dir).select("product_id", "product_name").collect()
     assert len(got) == len(names) and all(row.product_name == names[row.product_id].strip().capitalize() for row in got)
+
+
+def test_reconciled_posts_with_nulls_repeats_and_other_feeds(spark):
+    # Posts made up for this test.
+    def row(post, feed, likes=1, tags=("a",), day=1, content="x"):
+        return post, feed, f"f.{feed}", "u", None, "2026-01-01", content, None, likes, 0, 0, None if tags is None else list(tags), dt.datetime(2026, 1, day)
+
+    rows = [row("same", "json", None, None), row("same", "txt", None, None, day=2), row("same", "txt", None, None, day=2),
+            row("differs", "json", None, None), row("differs", "txt", 1, (), content="X"),
+            row("again", "json"), row("again", "json", day=2), row("again", "txt"), row("two", "txt"), row("two", "txt", 2), row("two", "json"),
+            row(None, "json"), row("text", "txt"), row("text", "txt", day=2), row("other", "xml"), row("third", "xml", 5), row("third", "json"), row("third", "txt")]
+    names = "post_id string, feed string, source_file string, username string, platform string, posted_at string, content string, sentiment string"
+    table = spark.createDataFrame(rows, f"{names}, likes bigint, comments bigint, shares bigint, tags array<string>, ingested_at timestamp_ntz")
+    found = {r.post_id: (r.json_rows, r.txt_rows, r.status, r.differing) for r in posts.reconcile_post_feeds(table).collect()}
+    assert found == {"same": (1, 1, "match", []), "differs": (1, 1, "mismatch", ["content", "likes", "tags"]), "again": (2, 1, "conflict", []),
+                     "two": (1, 2, "conflict", []), None: (1, 0, "json_only", []), "text": (0, 2, "txt_only", []), "other": (0, 0, "txt_only", []),
+                     "third": (1, 1, "match", [])}

@@ -75,3 +75,8 @@ def test_order_references_are_checked_in_tasks_of_bounded_rows(spark, tmp_path):
         plan = plan_text(job(spark, str(tmp_path)))
         assert "hashpartitioning(transaction_id#" in plan and ", 7), REPARTITION_BY_NUM" in plan
         assert "Aggregate" not in plan.partition("purchase_lines.parquet")[0].rpartition("Exchange")[2]
+
+
+def test_equal_copies_of_a_post_meet_in_the_first_shuffle(spark, sf_dir):
+    first = plan_text(posts.reconcile_post_feeds(spark, sf_dir)).rpartition("Exchange hashpartitioning(")[2].partition("REPARTITION")[0]
+    assert "post_id#" in first and "content#" in first and "feed#" not in first and "ingested_at#" not in first
